@@ -10,6 +10,7 @@ unvalidated birth date), exactly as one SQL select list would; chaining
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from ledgerflow.functions.logic import flag, ladder
 from ledgerflow.functions.masking import identity_hash
 from ledgerflow.functions.text import clean_email, norm, phone_digits
 from ledgerflow.operators.dedup import latest_per_key
+from ledgerflow.sources.schemas import TRANSACTIONS
 
 EARLIEST_BIRTH_DATE = dt.date(1920, 1, 1)
 ADULT_AGE_MONTHS = 18 * 12
@@ -51,7 +53,9 @@ def _typed_zero(column: str, data_type: str) -> Column:
     return F.coalesce(F.col(column), F.lit(Decimal(0)).cast(data_type)).cast(data_type)
 
 
-def stg_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, mask: bool = False) -> DataFrame:
+def stg_customers(
+    raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, mask: bool = False, passthrough: Sequence[str] = ()
+) -> DataFrame:
     """Standardised customer master; one row per raw row (repeats stay).
 
     Codes and address text are trimmed and upper-cased, e-mails validated,
@@ -59,6 +63,7 @@ def stg_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, mask: bool = F
     and tenure are calendar-year differences at ``as_of``. With ``mask`` on,
     a SHA-256 of the raw name and e-mail and constant masked columns are
     added; clear values are left in place (use ``mask_columns`` to redact).
+    ``passthrough`` columns (such as an extract date) lead the output as is.
     """
     latest_birth = add_months(as_of, -ADULT_AGE_MONTHS)
     dob = F.col("date_of_birth")
@@ -77,6 +82,7 @@ def stg_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, mask: bool = F
             F.col("email").alias("masked_email"),
         ]
     return raw.select(
+        *passthrough,
         "customer_id",
         norm("first_name").alias("first_name"),
         norm("last_name").alias("last_name"),
@@ -112,13 +118,14 @@ def balance_tier(balance: Column) -> Column:
     )
 
 
-def stg_accounts(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def stg_accounts(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, passthrough: Sequence[str] = ()) -> DataFrame:
     """Owned accounts with standardised codes, defaults and lifecycle fields.
 
     ``is_active`` needs the raw status to be exactly ACTIVE and no close
     date, so ' active ' is cleaned to ACTIVE yet is not active.
     """
     return raw.where(F.col("customer_id").isNotNull()).select(
+        *passthrough,
         "account_id",
         "customer_id",
         norm("account_type").alias("account_type"),
@@ -147,8 +154,11 @@ def transaction_direction(amount: Column) -> Column:
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Row-level cleaning of the transaction feed (no de-duplication).
 
-    Rows without account, event time or amount are dropped.
+    Rows without account, event time or amount are dropped. Columns the feed
+    gains beyond its declared list are carried through unchanged, so a new
+    source column reaches the staged table.
     """
+    extra = [c for c in raw.columns if c not in TRANSACTIONS.fieldNames()]
     return raw.where(
         F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull() & F.col("amount").isNotNull()
     ).select(
@@ -166,6 +176,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         transaction_direction(F.col("amount")).alias("transaction_direction"),
         F.abs(F.col("amount")).alias("absolute_amount"),
         "created_at",
+        *extra,
     )
 
 

@@ -10,11 +10,15 @@ stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.config import RunParams
-from ledgerflow.operators import behaviour, customer, engagement, finance, risk
+from ledgerflow.operators import behaviour, customer, engagement, finance, history, risk
 from ledgerflow.operators.fact import FACT_PARTITIONS
+from ledgerflow.plans import history as history_plans
+from ledgerflow.plans import loads
 from ledgerflow.plans.marts import MartBuilder
 from ledgerflow.sources.raw import RawSources
 from ledgerflow.sources.store import TableStore
@@ -289,3 +293,116 @@ def customer_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_analytics", _marts(spark, base_dir).customer_analytics
     )
     return stored.select(*ANALYTICS_REPORT_COLUMNS)
+
+
+# -- incremental loads -------------------------------------------------------
+def stg_transactions_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catch up the staged table from an empty state with the incremental loader.
+
+    One run per load quarter: each reads the stored mark, takes newer rows,
+    cleans them, upserts by id and writes the touched months.
+    """
+    raw = RawSources(spark, base_dir).transactions
+    store = TableStore.for_run(spark, "staged")
+    for cutoff in loads.period_cutoffs(raw):
+        loads.nightly_transaction_load(store, raw, cutoff)
+    return loads.read_staged(store)
+
+
+def stg_transactions_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overwrite the staged table from every raw row."""
+    store = TableStore.for_run(spark, "staged")
+    stored = loads.full_refresh_staged(store, RawSources(spark, base_dir).transactions)
+    return stored.select(
+        "transaction_id",
+        "account_id",
+        "transaction_timestamp",
+        "transaction_type",
+        "amount",
+        "currency",
+        "merchant_category",
+        "transaction_direction",
+        "absolute_amount",
+        "created_at",
+    )
+
+
+def fct_transactions_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catch up the staged table and the fact with the incremental loader.
+
+    Each run first loads the staged table, then enriches staged rows newer
+    than the fact's mark and upserts them, rewriting only touched months.
+    """
+    m = _marts(spark, base_dir)
+    raw = m.raw.transactions
+    store = TableStore.for_run(spark, "fact")
+    context = loads.store_account_context(store, m.stg_accounts, m.dim_customers)
+    for cutoff in loads.period_cutoffs(raw):
+        loads.nightly_transaction_load(store, raw, cutoff, context, m.params)
+    return loads.fact_table(store).read().select(
+        "transaction_id", "account_id", "customer_id", "amount", "transaction_timestamp", "recency_bucket", "created_at"
+    )
+
+
+# -- history -------------------------------------------------------------------
+HISTORY_AT = dt.datetime(2023, 11, 15)
+MIGRATION_FROM = dt.datetime(2023, 10, 1)
+MIGRATION_TO = dt.datetime(2024, 1, 1)
+
+
+def _customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawSources(spark, base_dir).customer_extracts
+    store = TableStore.for_run(spark, "history")
+    return history_plans.catch_up(history_plans.customer_history(store), history_plans.cleaned_customer_extracts(raw))
+
+
+def _account_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawSources(spark, base_dir).account_extracts
+    store = TableStore.for_run(spark, "history")
+    return history_plans.catch_up(history_plans.account_history(store), history_plans.cleaned_account_extracts(raw))
+
+
+def snap_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer SCD2 history from the daily extracts, written after every run."""
+    return _customer_history(spark, base_dir)
+
+
+def snap_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account SCD2 history from the daily extracts, written after every run."""
+    return _account_history(spark, base_dir)
+
+
+def customer_history_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer attributes as they were at a past instant."""
+    return history.version_at(_customer_history(spark, base_dir), HISTORY_AT).select(
+        "customer_id", "city", "customer_status", "risk_rating", "email", "valid_from", "valid_to"
+    )
+
+
+def customer_balance_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.customer_balance_at(_account_history(spark, base_dir), HISTORY_AT)
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.segment_migration(_account_history(spark, base_dir), MIGRATION_FROM, MIGRATION_TO)
+
+
+def fct_with_customer_at_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each fact row with the customer's attributes valid when it happened."""
+    fct = _marts(spark, base_dir).fct_transactions.select("transaction_id", "customer_id", "transaction_timestamp")
+    attached = history.attach_versions_at_event(
+        fct,
+        _customer_history(spark, base_dir),
+        "customer_id",
+        "transaction_timestamp",
+        ["risk_rating", "customer_status", "city"],
+    )
+    return attached.select(
+        "transaction_id",
+        "customer_id",
+        "transaction_timestamp",
+        "risk_rating_at_event",
+        "customer_status_at_event",
+        "city_at_event",
+        "version_valid_from",
+    )

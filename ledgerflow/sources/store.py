@@ -33,6 +33,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made_here: set[str] = set()
+        self._scratch: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -113,8 +114,8 @@ class TableStore:
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace, in the current generation, exactly the partitions present in ``df``.
 
-        ``df`` must not be computed from the same files (materialise it first,
-        e.g. with :meth:`stage`).
+        ``df`` may be computed from the partitions it replaces: Spark writes the
+        new files to a staging folder and swaps partitions only on commit.
         """
         location = self.location(name)
         if location is None:
@@ -132,8 +133,11 @@ class TableStore:
         target = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
         self._made_here.add(target)
+        self._scratch.add(target)
         return self.spark.read.parquet(target)
 
-    def release(self, df_location: str) -> None:
-        """Remove a scratch folder made by :meth:`stage` in this process."""
-        self._remove_own(df_location)
+    def release_scratch(self) -> None:
+        """Remove the scratch folders :meth:`stage` made in this process."""
+        for location in list(self._scratch):
+            self._remove_own(location)
+            self._scratch.discard(location)
