@@ -13,14 +13,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.config import RunParams
-from ledgerflow.operators import behaviour, customer, engagement, finance, history, risk
+from ledgerflow.functions.masking import mask_columns, surrogate_key
+from ledgerflow.operators import anomaly, approx, behaviour, customer, engagement, finance, history, quality, risk
 from ledgerflow.operators.fact import FACT_PARTITIONS
 from ledgerflow.plans import history as history_plans
-from ledgerflow.plans import loads
+from ledgerflow.plans import backfill, loads, refresh
 from ledgerflow.plans.marts import MartBuilder
 from ledgerflow.sources.raw import RawSources
+from ledgerflow.sources.schemas import SOURCE_TABLES
 from ledgerflow.sources.store import TableStore
 
 
@@ -406,3 +409,141 @@ def fct_with_customer_at_event_time(spark: SparkSession, base_dir: str) -> DataF
         "city_at_event",
         "version_valid_from",
     )
+
+
+# -- data quality --------------------------------------------------------------
+def _raw_sources(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    raw = RawSources(spark, base_dir)
+    return {name: raw.table(name) for name in SOURCE_TABLES}
+
+
+def load_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the eight raw tables into the raw area and report what was loaded."""
+    return refresh.load_raw_tables(RawSources(spark, base_dir), TableStore.for_run(spark, "raw"))
+
+
+def source_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The declared tests on the raw sources; violating rows are stored."""
+    store = TableStore.for_run(spark, "tests")
+    return quality.run_tests(spark, quality.source_tests(), _raw_sources(spark, base_dir), store)
+
+
+def mart_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The declared tests on the built marts; violating rows are stored."""
+    store = TableStore.for_run(spark, "tests")
+    tables = refresh.build_marts(store, _marts(spark, base_dir))
+    summary = quality.run_tests(spark, quality.mart_tests(), tables, store)
+    return summary.select("test_name", F.col("table_name").alias("model_name"), "kind", "failures", "status")
+
+
+def check_positive_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active accounts with a negative balance, stored as the rule's failures."""
+    violations = quality.check_positive_balances(_marts(spark, base_dir).stg_accounts)
+    return TableStore.for_run(spark, "tests").replace("test_failures/assert_positive_balances", violations)
+
+
+def check_balance_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts whose balance is off their ledger by more than 100, stored."""
+    m = _marts(spark, base_dir)
+    violations = quality.check_balance_reconciliation(m.stg_transactions, m.stg_accounts)
+    return TableStore.for_run(spark, "tests").replace("test_failures/assert_balance_reconciliation", violations)
+
+
+def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(_raw_sources(spark, base_dir))
+
+
+def null_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.null_key_report(_raw_sources(spark, base_dir))
+
+
+def orphan_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orphaned child rows of the four declared relationships, stored."""
+    report = quality.orphan_key_report(_raw_sources(spark, base_dir))
+    return TableStore.for_run(spark, "tests").replace("test_failures/orphan_keys", report)
+
+
+def duplicate_email_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_email_report(RawSources(spark, base_dir).customers)
+
+
+def repeated_transaction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_transaction_ids(RawSources(spark, base_dir).transactions)
+
+
+def late_arriving_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arriving_transactions(RawSources(spark, base_dir).transactions)
+
+
+def account_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawSources(spark, base_dir).accounts
+    return raw.select(
+        "account_id",
+        "customer_id",
+        "account_number",
+        surrogate_key(["account_id", "customer_id", "account_number"]).alias("surrogate_key"),
+    )
+
+
+# Personal fields redacted in the customer export.
+EXPORT_MASKED = ("first_name", "last_name", "email", "phone_number", "address_line_1", "address_line_2", "postal_code")
+EXPORT_COLUMNS = (
+    "customer_id",
+    *EXPORT_MASKED,
+    "city",
+    "country",
+    "age",
+    "customer_segment",
+    "risk_tier",
+    "total_balance",
+)
+
+
+def masked_customer_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer dimension with personal fields redacted in place, written out."""
+    dim = _marts(spark, base_dir).dim_customers.select(*EXPORT_COLUMNS)
+    export = mask_columns(dim, EXPORT_MASKED)
+    return TableStore.for_run(spark, "export").replace("customer_export", export)
+
+
+def gated_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One nightly run of the whole pipeline; returns the run log."""
+    return refresh.gated_refresh(spark, RawSources(spark, base_dir), TableStore.for_run(spark, "nightly"))
+
+
+# -- backfill, approximate and anomaly reports ------------------------------------
+BACKFILL_FIRST = dt.date(2023, 2, 28)
+BACKFILL_LAST = dt.date(2024, 1, 31)
+
+
+def monthly_kpi_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The finance report rebuilt at each month-end from February 2023 to January 2024."""
+    dates = backfill.month_ends(BACKFILL_FIRST, BACKFILL_LAST)
+    stored = backfill.backfill_kpis(RawSources(spark, base_dir), TableStore.for_run(spark, "backfill"), dates)
+    return stored.select(
+        "report_month",
+        "total_deposits",
+        "total_loan_portfolio",
+        "npl_ratio",
+        "current_month_transactions",
+        "current_month_inflow",
+        "current_month_outflow",
+        "active_customers",
+        "premium_customers",
+        "high_risk_customers",
+        "avg_customer_tenure",
+    )
+
+
+def approx_monthly_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_accounts(_marts(spark, base_dir).fct_transactions)
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(_marts(spark, base_dir).stg_transactions)
+
+
+def transaction_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions unusual for their account or customer, with their signals."""
+    m = _marts(spark, base_dir)
+    return anomaly.transaction_anomalies(m.stg_transactions, m.stg_accounts, m.stg_fraud_alerts)
