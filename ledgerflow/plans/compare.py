@@ -1,0 +1,86 @@
+"""Comparing a job's result with a reference query run by DuckDB.
+
+Used by the test suites: both results are brought to plain Python values
+(decimals as floats), ordered the same way, and compared row by row with a
+small relative tolerance on floating-point columns.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+
+FLOAT_TOLERANCE = 1e-6
+
+
+def duckdb_with_views(base_dir: str, names):
+    """A DuckDB connection with each raw table of ``base_dir`` as a view."""
+    import duckdb
+
+    con = duckdb.connect()
+    for name in names:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+    return con
+
+
+def _plain(value):
+    if isinstance(value, Decimal):
+        return float(value)
+    if isinstance(value, (list, tuple)):
+        return tuple(_plain(v) for v in value)
+    return value
+
+
+def _sort_key(row):
+    key = []
+    for v in row:
+        if v is None:
+            key.append((0, ""))
+        elif isinstance(v, float):
+            key.append((1, f"{round(v, 2):.2f}"))
+        else:
+            key.append((1, repr(v)))
+    return key
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        a, b = float(a), float(b)
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=FLOAT_TOLERANCE, abs_tol=FLOAT_TOLERANCE)
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(result: DataFrame, con, sql: str, limit: int = 5) -> list[str]:
+    """Differences between a Spark result and the reference query (empty if equal)."""
+    columns = result.columns
+    mine = [tuple(_plain(r[c]) for c in columns) for r in result.collect()]
+    ref = con.execute(sql)
+    names = [d[0] for d in ref.description]
+    missing = [c for c in columns if c not in names]
+    if missing or len(names) != len(columns):
+        return [f"columns differ: job {columns} vs reference {names}"]
+    index = [names.index(c) for c in columns]
+    theirs = [tuple(_plain(row[i]) for i in index) for row in ref.fetchall()]
+    problems = []
+    if len(mine) != len(theirs):
+        problems.append(f"row count {len(mine)} vs reference {len(theirs)}")
+    mine.sort(key=_sort_key)
+    theirs.sort(key=_sort_key)
+    for a, b in zip(mine, theirs):
+        if not all(_close(x, y) for x, y in zip(a, b)):
+            diffs = [f"{c}: {x!r} != {y!r}" for c, x, y in zip(columns, a, b) if not _close(x, y)]
+            problems.append("; ".join(diffs))
+            if len(problems) >= limit:
+                break
+    return problems
