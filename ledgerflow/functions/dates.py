@@ -117,3 +117,21 @@ def is_weekend_day(ts: Column | str, convention: str = "sunday_one") -> Column:
 def _check_convention(convention: str) -> None:
     if convention not in WEEK_CONVENTIONS:
         raise ValueError(f"week convention must be one of {WEEK_CONVENTIONS}, got {convention!r}")
+
+
+def on_or_after(columns, ts: str, day: dt.date) -> Column:
+    """``ts >= day 00:00``, plus the same bound on stored partition columns.
+
+    When the frame carries the fact's ``transaction_year``/``transaction_month``
+    or the staged table's ``event_month`` partition columns, the bound is
+    repeated on them so that Spark prunes whole partitions of a stored table.
+    On a computed frame the extra terms are redundant and harmless.
+    """
+    cond = F.col(ts) >= midnight(day)
+    present = set(columns)
+    if {"transaction_year", "transaction_month"} <= present:
+        year, month = F.col("transaction_year"), F.col("transaction_month")
+        cond = cond & ((year > day.year) | ((year == day.year) & (month >= day.month)))
+    if "event_month" in present:
+        cond = cond & (F.col("event_month") >= F.lit(month_start(day)))
+    return cond

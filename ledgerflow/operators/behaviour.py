@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_AS_OF
-from ledgerflow.functions.dates import add_months, midnight
+from ledgerflow.functions.dates import add_months, midnight, on_or_after
 from ledgerflow.operators.customer import MONEY_SUM, account_owners
 
 
@@ -92,7 +92,7 @@ def account_activity_12m(fct: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
     recent3 = _ts() >= since3
     category = F.col("merchant_category")
     return (
-        fct.where(_ts() >= midnight(add_months(as_of, -12)))
+        fct.where(on_or_after(fct.columns, "transaction_timestamp", add_months(as_of, -12)))
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("total_transactions_12m"),
@@ -154,7 +154,7 @@ def txn_risk_indicators(fct: DataFrame, stg_accounts: DataFrame, as_of: dt.date
     large-withdrawal counts are 0 and one country is assumed.
     """
     per_account = (
-        fct.where(_ts() >= midnight(add_months(as_of, -3)))
+        fct.where(on_or_after(fct.columns, "transaction_timestamp", add_months(as_of, -3)))
         .groupBy("account_id")
         .agg(
             F.count_if(_amount() > 1000).alias("high_value"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_AS_OF, default_run_ts
-from ledgerflow.functions.dates import add_months, midnight, ts_literal
+from ledgerflow.functions.dates import add_months, on_or_after, ts_literal
 from ledgerflow.functions.logic import count_where, ladder, zero_if_null
 
 MONEY_SUM = "decimal(28,2)"
@@ -83,11 +83,10 @@ def customer_txn_rollup_3m(stg_txns: DataFrame, stg_accounts: DataFrame, as_of:
     Count, spending, income and the unweighted mean, over the owner's
     accounts, of each account's mean debit.
     """
-    since = midnight(add_months(as_of, -3))
     debit = F.col("transaction_direction") == "DEBIT"
     credit = F.col("transaction_direction") == "CREDIT"
     per_account = (
-        stg_txns.where(F.col("transaction_timestamp") >= since)
+        stg_txns.where(on_or_after(stg_txns.columns, "transaction_timestamp", add_months(as_of, -3)))
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("n"),

@@ -1,12 +1,21 @@
-"""Keeping one row per key without sorting whole groups.
+"""Keeping the latest row per key without sorting whole groups.
 
 A window ``row_number()`` over a key sorts every row of the key inside one
-task, which breaks down when a single key (or a group of re-delivered
-copies) holds a large share of the data. Taking ``max`` of a struct whose
-first field is the ordering column is an ordinary aggregate instead: Spark
-pre-aggregates it on the map side, so a hot key reaches the shuffle as one
-row per input partition. Ties on the ordering column are broken by the
-remaining fields, so the choice is deterministic.
+task, which breaks down when a single key (or a mass of re-delivered
+copies) holds a large share of the data. Instead:
+
+1. ``dropDuplicates(key + [order_by])`` collapses rows that agree on the key
+   and the ordering column. The tables promise that such rows are copies,
+   so nothing is lost; the step is an aggregate that Spark combines on the
+   map side, so a hot group of copies shrinks to one row per partition.
+2. The greatest ``order_by`` per key is found from the key and ordering
+   column alone (a narrow shuffle).
+3. A semi-join (NULL-safe on every column) keeps the rows carrying that
+   maximum. It reuses the partitioning of step 1, so wide rows are
+   shuffled once.
+
+Every other column only rides along as ``first()`` of identical values, so
+Catalyst prunes the columns a consumer does not read right down to the scan.
 """
 
 from __future__ import annotations
@@ -16,17 +25,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PICK = "__latest"
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order_by``."""
+    """One row per ``keys``: the row with the greatest ``order_by``.
+
+    Rows equal in ``keys`` and ``order_by`` must be copies of each other.
+    """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order_by]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias(_PICK))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"{_PICK}.{c}").alias(c) for c in [order_by, *rest]]).select(
-        *df.columns
-    )
+    candidates = df.dropDuplicates([*keys, order_by])
+    winners = candidates.groupBy(*keys).agg(F.max(order_by).alias(order_by))
+    cols = [*keys, order_by]
+    best = winners.select(*[F.col(c).alias(f"_w_{c}") for c in cols])
+    match = [candidates[c].eqNullSafe(best[f"_w_{c}"]) for c in cols]
+    cond = match[0]
+    for m in match[1:]:
+        cond = cond & m
+    return candidates.join(best, cond, "left_semi").select(*df.columns)
 
 
 def collapse_repeats(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_AS_OF, default_run_ts
-from ledgerflow.functions.dates import add_months, business_days, midnight, month_start, ts_literal
+from ledgerflow.functions.dates import add_months, business_days, month_start, on_or_after, ts_literal
 from ledgerflow.functions.logic import count_where, ladder, ratio_or, zero_if_null
 from ledgerflow.functions.masking import MASKED_LOAN_ID
 from ledgerflow.operators.customer import MONEY_SUM, open_loans
@@ -69,7 +69,7 @@ def loan_portfolio(stg_loans: DataFrame) -> DataFrame:
 
 def monthly_transaction_volumes(fct: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per event month since ``as_of`` minus 12 months (future months included)."""
-    return monthly_volumes(fct.where(F.col("transaction_timestamp") >= midnight(add_months(as_of, -12))))
+    return monthly_volumes(fct.where(on_or_after(fct.columns, "transaction_timestamp", add_months(as_of, -12))))
 
 
 def monthly_volumes(fct: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def current_month_flows(fct: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
     """
     amount = F.col("absolute_amount")
     return (
-        fct.where(F.col("transaction_timestamp") >= midnight(month_start(as_of)))
+        fct.where(on_or_after(fct.columns, "transaction_timestamp", month_start(as_of)))
         .agg(
             F.count(F.lit(1)).alias("current_month_transactions"),
             F.sum(F.when(_debit(), amount).otherwise(0)).cast(MONEY_SUM).alias("current_month_outflow"),

@@ -1,0 +1,36 @@
+"""Each job against its reference SQL run by DuckDB, on the smallest tables and the odd copy."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from ledgerflow.plans import queries
+from ledgerflow.plans.compare import compare, duckdb_with_views
+from ledgerflow.plans.reference_sql import reference_queries
+from ledgerflow.sources.schemas import RAW_SCHEMAS
+
+# Jobs whose input is laid out by the entry-point checks (stream feeds and the
+# widened batch); their comparison lives with that input.
+BUILT_INPUT = {
+    "stg_transactions_new_column_merge",
+    "stream_stg_transactions",
+    "stream_fct_transactions",
+    "stream_current_month_flows",
+    "stream_monthly_transaction_volumes",
+}
+NAMES = sorted(n for n in reference_queries() if n not in BUILT_INPUT)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_root):
+    base = os.path.join(data_root, request.param)
+    return base, duckdb_with_views(base, list(RAW_SCHEMAS))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference(spark, tables, name):
+    base, con = tables
+    problems = compare(getattr(queries, name)(spark, base), con, reference_queries()[name])
+    assert problems == []
