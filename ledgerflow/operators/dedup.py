@@ -10,9 +10,8 @@ copies) holds a large share of the data. Instead:
    map side, so a hot group of copies shrinks to one row per partition.
 2. The greatest ``order_by`` per key is found from the key and ordering
    column alone (a narrow shuffle).
-3. A semi-join (NULL-safe on every column) keeps the rows carrying that
-   maximum. It reuses the partitioning of step 1, so wide rows are
-   shuffled once.
+3. A semi-join keeps the rows carrying that maximum. It reuses the
+   partitioning of step 1, so wide rows are shuffled once.
 
 Every other column only rides along as ``first()`` of identical values, so
 Catalyst prunes the columns a consumer does not read right down to the scan.
@@ -29,18 +28,14 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order_by``.
 
-    Rows equal in ``keys`` and ``order_by`` must be copies of each other.
+    Rows equal in ``keys`` and ``order_by`` must be copies of each other, and
+    neither the keys nor ``order_by`` may be NULL (the feed's promises); the
+    plain equi-join then reuses the partitioning of the de-duplication.
     """
     keys = list(keys)
     candidates = df.dropDuplicates([*keys, order_by])
     winners = candidates.groupBy(*keys).agg(F.max(order_by).alias(order_by))
-    cols = [*keys, order_by]
-    best = winners.select(*[F.col(c).alias(f"_w_{c}") for c in cols])
-    match = [candidates[c].eqNullSafe(best[f"_w_{c}"]) for c in cols]
-    cond = match[0]
-    for m in match[1:]:
-        cond = cond & m
-    return candidates.join(best, cond, "left_semi").select(*df.columns)
+    return candidates.join(winners, [*keys, order_by], "left_semi").select(*df.columns)
 
 
 def collapse_repeats(df: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ is assumed.
 
 Partitioned tables can instead be maintained in place: only the partitions
 a batch touches are rewritten, with Spark's dynamic partition overwrite.
+Partitioned writes carry a ``REBALANCE`` hint on the partition columns, so
+adaptive execution groups each partition's rows into few, evenly sized files
+and splits a partition that is much larger than the rest.
 
 The store removes only generations it created itself in the same process,
 so a folder handed to it is never cleared.
@@ -102,10 +105,10 @@ class TableStore:
         gens = self._generations(name)
         previous = self._gen_path(name, gens[-1]) if gens else None
         target = self._gen_path(name, (gens[-1] + 1) if gens else 1)
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+            df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+        else:
+            df.write.mode("errorifexists").parquet(target)
         self._made_here.add(target)
         if previous is not None:
             self._remove_own(previous)
@@ -122,7 +125,8 @@ class TableStore:
             self.replace(name, df, partition_by)
             return
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(location)
