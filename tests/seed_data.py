@@ -1,8 +1,7 @@
 """A five-customer bank built for the tests.
 
-Amounts, dates, codes and statuses follow the project's sample rows, so the
-hand-worked figures in the tests apply; names, e-mails, phones and addresses
-are made up for the test.
+The figures asserted in the tests were worked out by hand from these rows.
+Names, e-mails, phones and addresses are made up for the test.
 """
 
 from __future__ import annotations
