@@ -112,7 +112,9 @@ class TableStore:
         self._made_here.add(target)
         if previous is not None:
             self._remove_own(previous)
-        return self.spark.read.parquet(target)
+        # The written frame's schema is given explicitly, so an empty
+        # partitioned table (which has no data files) still reads back.
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace, in the current generation, exactly the partitions present in ``df``.
