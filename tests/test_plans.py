@@ -32,8 +32,11 @@ def test_marts_have_no_python_or_cartesian_steps(marts):
 def test_cleaning_filters_and_pruning_reach_the_feed_scan(marts):
     rollup = customer.customer_txn_rollup_3m(marts.stg_transactions, marts.stg_accounts, marts.as_of)
     text = plan(rollup)
-    assert "PushedFilters: [IsNotNull(account_id), IsNotNull(transaction_date), IsNotNull(amount)]" in text
     feed_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "transaction_id" in line]
+    for line in feed_scans:
+        pushed = line.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+        for required in ("IsNotNull(account_id)", "IsNotNull(transaction_date)", "IsNotNull(amount)"):
+            assert required in pushed
     assert feed_scans and all("description" not in line for line in feed_scans), "wide text columns are pruned"
 
 
