@@ -3,6 +3,14 @@
 A :class:`MartBuilder` holds the raw tables and run parameters and exposes
 every model as a lazy DataFrame, built once and shared, so a job that needs
 the fact and the dimension plans each model a single time.
+
+Given a :class:`TableStore`, the builder also *stores* the three models
+that many others read (the staged feed, the dimension and the fact) the
+first time they are used and serves the stored copies afterwards. A run
+that builds many marts then computes each once instead of once per
+consumer, and later plans start from files (pruned, and partition-pruned
+for the fact). A single query is better served lazily: one plan, pruned
+scans, nothing written.
 """
 
 from __future__ import annotations
@@ -14,12 +22,17 @@ from pyspark.sql import DataFrame
 from ledgerflow.config import RunParams
 from ledgerflow.operators import behaviour, customer, engagement, fact, finance, risk, staging
 from ledgerflow.sources.raw import RawSources
+from ledgerflow.sources.store import TableStore
 
 
 class MartBuilder:
-    def __init__(self, raw: RawSources, params: RunParams | None = None):
+    def __init__(self, raw: RawSources, params: RunParams | None = None, store: TableStore | None = None):
         self.raw = raw
         self.params = params or RunParams()
+        self.store = store
+
+    def _shared(self, name: str, df: DataFrame, partition_by=None) -> DataFrame:
+        return df if self.store is None else self.store.replace(name, df, partition_by)
 
     @property
     def as_of(self):
@@ -40,7 +53,7 @@ class MartBuilder:
 
     @cached_property
     def stg_transactions(self) -> DataFrame:
-        return staging.stg_transactions(self.raw.transactions)
+        return self._shared("stg_transactions", staging.stg_transactions(self.raw.transactions))
 
     @cached_property
     def stg_credit_loans(self) -> DataFrame:
@@ -57,7 +70,7 @@ class MartBuilder:
     # -- core ----------------------------------------------------------------
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return customer.build_dim_customers(
+        dim = customer.build_dim_customers(
             self.stg_customers,
             self.stg_accounts,
             self.stg_credit_loans,
@@ -65,10 +78,11 @@ class MartBuilder:
             self.as_of,
             self.run_ts,
         )
+        return self._shared("dim_customers", dim)
 
     @cached_property
     def fct_transactions(self) -> DataFrame:
-        return fact.fct_transactions(
+        fct = fact.fct_transactions(
             self.stg_transactions,
             self.stg_accounts,
             self.dim_customers,
@@ -76,6 +90,7 @@ class MartBuilder:
             self.run_ts,
             self.params.week_convention,
         )
+        return self._shared("fct_transactions", fct, fact.FACT_PARTITIONS)
 
     # -- finance -------------------------------------------------------------
     @cached_property
