@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_AS_OF, default_run_ts
-from ledgerflow.functions.dates import add_months, on_or_after, ts_literal
+from ledgerflow.functions.dates import add_months, midnight, on_or_after, ts_literal
 from ledgerflow.functions.logic import count_where, ladder, zero_if_null
 
 MONEY_SUM = "decimal(28,2)"
@@ -277,3 +277,32 @@ def segment_balance_summary(dim: DataFrame) -> DataFrame:
         count_where(F.col("customer_status") == "ACTIVE").alias("active_customers"),
         F.sum("total_balance").alias("total_balance"),
     )
+
+
+def dormant_accounts(stg_accounts: DataFrame, stg_txns: DataFrame, as_of: dt.date = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Active accounts with no transaction since ``as_of`` minus ``months`` (or none at all).
+
+    The last transaction time is aggregated per account first (map-side
+    combined, so a busy account costs one row per partition) and then joined
+    to the distinct active accounts.
+    """
+    last = stg_txns.groupBy("account_id").agg(F.max("transaction_timestamp").alias("last_transaction_at"))
+    active = (
+        stg_accounts.where(F.col("is_active"))
+        .select("account_id", "customer_id", "account_type", "balance", "opened_date")
+        .dropDuplicates()
+    )
+    since = midnight(add_months(as_of, -months))
+    return (
+        active.join(last, "account_id", "left")
+        .where(F.col("last_transaction_at").isNull() | (F.col("last_transaction_at") < since))
+        .select(
+            "account_id",
+            "customer_id",
+            "account_type",
+            "balance",
+            "opened_date",
+            "last_transaction_at",
+            F.datediff(F.lit(as_of), F.col("last_transaction_at")).alias("days_since_last_transaction"),
+        )
+    )

@@ -119,6 +119,12 @@ def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(*DIM_REPORT_COLUMNS)
 
 
+def dormant_account_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active accounts without a transaction in the twelve months before the reporting date."""
+    m = _marts(spark, base_dir)
+    return customer.dormant_accounts(m.stg_accounts, m.stg_transactions, m.as_of)
+
+
 def segment_balance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer.segment_balance_summary(_marts(spark, base_dir).dim_customers)
 

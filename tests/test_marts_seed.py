@@ -138,3 +138,11 @@ def test_txn_behaviour_matches_row_level_join(marts):
     assert float(got["CUST001"].total_spending_12m) == 175.50
     assert got["CUST001"].avg_spending_amount == pytest.approx(87.75)
     assert got["CUST003"].days_since_last_transaction == 11
+
+
+def test_dormant_accounts(marts):
+    from ledgerflow.operators.customer import dormant_accounts
+
+    rows = {r.account_id: r for r in dormant_accounts(marts.stg_accounts, marts.stg_transactions, marts.as_of).collect()}
+    assert set(rows) == {"ACC005", "ACC006"}, "the closed account is not reported; the others moved in January"
+    assert rows["ACC005"].last_transaction_at is None and rows["ACC005"].days_since_last_transaction is None
