@@ -101,3 +101,28 @@ def first_key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
         F.count_distinct(F.col(key)).alias("distinct_first_keys"),
         F.count_if(F.col(key).isNull()).alias("null_first_keys"),
     )
+
+
+class CatalogSources(RawSources):
+    """The raw tables as catalog tables or views: ``<database>.<name>`` (or ``<name>``).
+
+    The stored schema is validated exactly as for files, then the declared
+    columns are selected, so a missing or mistyped column fails the job.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        self.spark = spark
+        self.database = database
+        self._cache: dict[str, DataFrame] = {}
+
+    def path(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
+
+    def table(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise KeyError(f"unknown raw table {name!r}")
+        if name not in self._cache:
+            stored = self.spark.table(self.path(name))
+            check_schema(stored.schema, RAW_SCHEMAS[name], self.path(name))
+            self._cache[name] = stored.select(*RAW_SCHEMAS[name].fieldNames())
+        return self._cache[name]

@@ -53,3 +53,20 @@ def test_csv_seed_loader(spark):
     row = load_csv(spark, str(folder / "accounts.csv"), ACCOUNTS).first()
     assert row.account_number == "00012345" and row.closed_date is None
     assert str(row.balance) == "2500.50" and row.created_at == dt.datetime(2024, 1, 1)
+
+
+def test_catalog_sources_validate_and_select(spark, seeds):
+    import pytest
+
+    from ledgerflow.sources.raw import CatalogSources, SchemaMismatch
+
+    seeds["accounts"].createOrReplaceTempView("accounts")
+    seeds["customers"].drop("email").createOrReplaceTempView("customers")
+    try:
+        source = CatalogSources(spark)
+        assert source.accounts.count() == 7
+        with pytest.raises(SchemaMismatch, match="missing column email"):
+            source.table("customers")
+    finally:
+        spark.catalog.dropTempView("accounts")
+        spark.catalog.dropTempView("customers")
