@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, mixing, quality, repeats, similar, tokenfiles
+from ledgerflow.llm import bpe, licences, mixing, pages, quality, repeats, shards, similar, tokenfiles
 from ledgerflow.llm.workspace import Workspace
 
 
@@ -35,6 +35,12 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "distance")
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = pages.add_main_text(_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of each document."""
     file = _tokenizer("byte_bpe_50k.json")
@@ -48,6 +54,32 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, base_dir, "documents").select("doc_id", "source", "text")).drop("text")
 
 
+def licence_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices of each document: how many, where, and of which licences."""
+    found = licences.find_notices(_table(spark, base_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    places, base, others = F.col("phrases.word"), F.col("phrases.label"), F.col("notices.label")
+    score = F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, others)).alias("labels"),
+        score.alias("score"),
+    )
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A shard and a slot in it for each document: equal texts together, as many rows in each shard."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = _table(spark, base_dir, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same"))
+    new = [F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")]
+    return shards.assign_shards(sized, "same").select("doc_id", "size", "text_crc32", *new)
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return similar.shingle_groups(_table(spark, base_dir, "documents"))
