@@ -28,7 +28,7 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
 
@@ -43,10 +43,12 @@ from ledgerflow.llm.workspace import Workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
-FREQUENT = 500
+FREQUENT = 3000
 #: Rounds of comparing each list with one leader before the remaining pairs are listed.
 LEADER_ROUNDS = 2
 _LATE = np.uint64(1 << 63)
+#: Odd numbers that tell the places of the words in a shingle apart.
+_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,22 +61,22 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, late: np.ndarray) -> tup
     words = SpanHasher(LOWER[data])(starts, ends)
     sizes = np.diff(first)
     counts = np.where(sizes >= SHINGLE_WORDS, sizes - SHINGLE_WORDS + 1, np.minimum(sizes, 1))
-    at = ranges(first[:-1], counts)
-    owner = np.repeat(np.arange(n), counts)
-    widths = np.minimum(sizes, SHINGLE_WORDS)[owner]
-    keys = widths.astype(np.uint64)
-    padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
-    for k in range(SHINGLE_WORDS):
-        keys = np.where(k < widths, mix(keys + padded[at + k]), keys)
-    keys >>= np.uint64(1)
+    sums = np.full(len(words), SHINGLE_WORDS, np.uint64)
+    for k, factor in enumerate(_FACTORS):
+        sums[: len(words) - k] += words[k:] * factor
+    for k in np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS)):  # short texts: all words
+        sums[first[k]] = (words[first[k] : first[k + 1]] * _FACTORS[: sizes[k]]).sum(dtype=np.uint64) + np.uint64(sizes[k])
+    keys = mix(sums[ranges(first[:-1], counts)]) >> np.uint64(1)
     if len(late):
         found = np.minimum(np.searchsorted(late, keys), len(late) - 1)
         keys |= np.where(late[found] == keys, _LATE, np.uint64(0))
-    order = np.lexsort((keys, owner))
-    keys, owner = keys[order], owner[order]
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        keys[begin:end].sort()
     new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-    return keys[new], np.searchsorted(owner[new], np.arange(n + 1))
+    new[1:] = keys[1:] != keys[:-1]
+    new[bounds[:-1][counts > 0]] = True
+    return keys[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
 def _set_ids(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -184,35 +186,65 @@ def overlap(a: bytes, b: bytes) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are links."""
-    t = SIMILARITY
+def similar_enough(size_a: int, size_b: int, common: int) -> bool:
+    return SIMILARITY.denominator * common >= SIMILARITY.numerator * (size_a + size_b - common)
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """The size of a set, and a bit map with at least four bits per shingle."""
+    width = max(64, 1 << int(4 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    bits = np.zeros(width, np.uint8)
+    bits[(shingles & np.uint64(width - 1)).astype(np.int64)] = 1
+    return np.uint64(len(shingles)).tobytes() + np.packbits(bits, bitorder="little").tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes) -> bool:
+    """Whether two sketches leave a link possible: a bit that only one has is a shingle that the other lacks."""
+    (size_a, x), (size_b, y) = ((int(v[0]), v[1:]) for v in (np.frombuffer(s, np.uint64) for s in (a, b)))
+    while len(x) > len(y):
+        x = x[: len(x) // 2] | x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] | y[len(y) // 2 :]
+    most = min(size_a - int(np.bitwise_count(x & ~y).sum()), size_b - int(np.bitwise_count(y & ~x).sum()))
+    return similar_enough(size_a, size_b, most)
+
+
+def are_similar(a: bytes, b: bytes) -> bool:
+    return similar_enough(len(a) // 8, len(b) // 8, overlap(a, b))
+
+
+def _selected(pairs: DataFrame, described: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs ``(a, b)`` whose descriptions (``id``, ``of``) pass the test."""
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = x.as_py(), y.as_py()
-                common = overlap(x, y)
-                same.append(t.denominator * common >= t.numerator * ((len(x) + len(y)) // 8 - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(same, pa.bool_()))
-
-    left, right = (sets.select(F.col("id").alias(i), F.col("shingles").alias(v)) for i, v in (("a", "x"), ("b", "y")))
+            good = [test(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    left, right = (described.select(F.col("id").alias(i), F.col("of").alias(v)) for i, v in (("a", "x"), ("b", "y")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """The pairs ``(a, b)`` that are links: first by the sketches of the sets, then by the sets of what remains."""
+    likely = work.save(_selected(pairs, sets.select("id", F.col("sketch").alias("of")), may_be_similar), "likely")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    whole = sets.select("id", F.col("shingles").alias("of")).join(needed, "id", "left_semi")
+    return _selected(likely, whole, are_similar)
+
+
 def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id of its group."""
     spark = docs.sparkSession
     work = Workspace(spark, "similar")
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
     late = spark.sparkContext.broadcast(_frequent_shingles(texts.select("text")))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
             keys, first = shingle_sets(data, offsets, late.value)
-            yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(_set_ids(keys, first)), pa.array(np.diff(first))], ["doc", "id", "size"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc"), rows.column("print"), pa.array(_set_ids(keys, first)), pa.array(np.diff(first))], ["doc", "print", "id", "size"])
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text"):
@@ -228,17 +260,16 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
             keys, first = shingle_sets(data, offsets, late.value)
-            packed = [keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            fits = pa.array(_set_ids(keys, first) == rows.column("id").to_numpy())
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(packed, pa.binary())], ["id", "shingles"]).filter(fits)
+            own = [keys[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([k.tobytes() for k in own], pa.binary()), pa.array([sketch(k) for k in own], pa.binary())], ["id", "shingles", "sketch"])
 
-    members = work.save(texts.mapInArrow(describe, f"doc {id_type}, id long, size long"), "members")
+    members = work.save(texts.mapInArrow(describe, f"doc {id_type}, print long, id long, size long"), "members")
     postings = texts.select("text").mapInArrow(index, "shingle long, id long, size int, position int")
     lists = work.save(_lists(postings.repartition("shingle").sortWithinPartitions("shingle", "size", "id")), "lists")
 
-    one_each = members.join(lists.select("id").distinct(), "id").groupBy("id").agg(F.min("doc").alias("doc"))
-    chosen = texts.join(one_each, texts.doc.eqNullSafe(one_each.doc)).select("id", "text")
-    sets = work.save(chosen.mapInArrow(pack, "id long, shingles binary").dropDuplicates(["id"]), "sets")
+    one_each = members.join(lists.select("id").distinct(), "id").groupBy("id").agg(F.min("print").alias("print"))
+    chosen = texts.groupBy("print").agg(F.first("text").alias("text")).join(one_each, "print")
+    sets = work.save(chosen.select("id", "text").mapInArrow(pack, "id long, shingles binary, sketch binary"), "sets")
 
     links: list[DataFrame] = []
     state = lists.withColumn("class", F.col("id"))
@@ -258,7 +289,9 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             other, size, other_size = F.col("id2"), F.col("size"), F.col("size2")
         near = F.least(size, other_size) * t.denominator >= F.greatest(size, other_size) * t.numerator
         pairs = met.where(near).select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
-        links.append(work.save(_verified(pairs, sets), f"links{step}"))
+        pairs = work.save(pairs, "pairs"); print("PAIRS", step, pairs.count())
+        links.append(work.save(_verified(pairs, sets, work), f"links{step}"))
+        print("LINKS", step, links[-1].count())
         classes_of = linked_groups(reduce(DataFrame.union, links)).select(F.col("node").alias("id"), "root")
         if step < LEADER_ROUNDS:
             state = work.save(lists.join(classes_of, "id", "left").select("list", "id", "size", F.coalesce("root", "id").alias("class")), f"state{step}")
