@@ -289,9 +289,8 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             other, size, other_size = F.col("id2"), F.col("size"), F.col("size2")
         near = F.least(size, other_size) * t.denominator >= F.greatest(size, other_size) * t.numerator
         pairs = met.where(near).select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
-        pairs = work.save(pairs, "pairs"); print("PAIRS", step, pairs.count())
+        pairs = work.save(pairs, "pairs")
         links.append(work.save(_verified(pairs, sets, work), f"links{step}"))
-        print("LINKS", step, links[-1].count())
         classes_of = linked_groups(reduce(DataFrame.union, links)).select(F.col("node").alias("id"), "root")
         if step < LEADER_ROUNDS:
             state = work.save(lists.join(classes_of, "id", "left").select("list", "id", "size", F.coalesce("root", "id").alias("class")), f"state{step}")
