@@ -110,7 +110,7 @@ def mix_sources(
     same = F.col("of").eqNullSafe(F.col("of_")) & (F.col("mix_pass") == F.col("mix_pass_")) & (F.col("bucket") == F.col("bucket_"))
     inside = Window.partitionBy(*keys).orderBy("place", own[id_col]).rowsBetween(Window.unboundedPreceding, -1)
     running = F.col("before") + F.coalesce(F.sum("mix_tokens").over(inside), F.lit(0))
-    reached = F.col("mix_pass") - 1 + F.coalesce(running / F.col("all_tokens"), F.lit(0.0))
+    reached = F.col("mix_pass") - 1 + F.coalesce(F.try_divide(running, F.col("all_tokens")), F.lit(0.0))
     taken = dealt.join(before, same).withColumn("reached", reached).where("mix_pass = 1 or reached < passes")
     block = F.least(F.floor(F.col("reached") / F.col("passes") * blocks), F.lit(blocks - 1)).cast("long")
     in_block = Window.partitionBy("mix_block").orderBy(F.xxhash64("place"), "place", own[id_col])
