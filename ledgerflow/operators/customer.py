@@ -284,9 +284,10 @@ def dormant_accounts(stg_accounts: DataFrame, stg_txns: DataFrame, as_of: dt.dat
 
     The last transaction time is aggregated per account first (map-side
     combined, so a busy account costs one row per partition) and then joined
-    to the distinct active accounts.
+    to the distinct active accounts. Transactions after ``as_of`` do not count.
     """
-    last = stg_txns.groupBy("account_id").agg(F.max("transaction_timestamp").alias("last_transaction_at"))
+    known = stg_txns.where(F.col("transaction_timestamp") < midnight(as_of + dt.timedelta(days=1)))
+    last = known.groupBy("account_id").agg(F.max("transaction_timestamp").alias("last_transaction_at"))
     active = (
         stg_accounts.where(F.col("is_active"))
         .select("account_id", "customer_id", "account_type", "balance", "opened_date")

@@ -1,43 +1,23 @@
-"""Keeping the latest row per key without sorting whole groups.
+"""Keeping the latest row per key in one scan.
 
-A window ``row_number()`` over a key sorts every row of the key inside one
-task, which breaks down when a single key (or a mass of re-delivered
-copies) holds a large share of the data. Instead:
-
-1. ``dropDuplicates(key + [order_by])`` collapses rows that agree on the key
-   and the ordering column. The tables promise that such rows are copies,
-   so nothing is lost; the step is an aggregate that Spark combines on the
-   map side, so a hot group of copies shrinks to one row per partition.
-2. The greatest ``order_by`` per key is found from the key and ordering
-   column alone (a narrow shuffle).
-3. A semi-join keeps the rows carrying that maximum. It reuses the
-   partitioning of step 1, so wide rows are shuffled once.
-
-Every other column only rides along as ``first()`` of identical values, so
-Catalyst prunes the columns a consumer does not read right down to the scan.
+Spark keeps only the first row of each key in every partition before the
+shuffle (a window group limit), so a hot key or a mass of re-delivered copies
+costs one row per partition, and the input is read once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order_by``.
 
-    Rows equal in ``keys`` and ``order_by`` must be copies of each other, and
-    neither the keys nor ``order_by`` may be NULL (the feed's promises); the
-    plain equi-join then reuses the partitioning of the de-duplication.
+    Rows equal in ``keys`` and ``order_by`` must be copies of each other (the
+    feed's promise); one of them is kept.
     """
-    keys = list(keys)
-    candidates = df.dropDuplicates([*keys, order_by])
-    winners = candidates.groupBy(*keys).agg(F.max(order_by).alias(order_by))
-    return candidates.join(winners, [*keys, order_by], "left_semi").select(*df.columns)
-
-
-def collapse_repeats(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows (map-side combined, so hot copies stay cheap)."""
-    return df.dropDuplicates()
+    newest = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(order_by))
+    return df.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")

@@ -83,10 +83,12 @@ def recency_bucket(ts: Column, as_of: dt.date) -> Column:
 def account_context(stg_accounts: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per account: owner, type and the owner's dimension labels.
 
-    Repeated stored rows are copies, so collapsing them loses nothing.
+    Repeated stored rows are copies, so collapsing them loses nothing. The
+    labels are unique per customer, which lets Spark drop their join (and the
+    whole dimension) wherever no label is read.
     """
     accounts = stg_accounts.select("account_id", "customer_id", "account_type").dropDuplicates()
-    labels = dim.select("customer_id", "customer_segment", "generation", "risk_tier").dropDuplicates()
+    labels = dim.select("customer_id", "customer_segment", "generation", "risk_tier").dropDuplicates(["customer_id"])
     return accounts.join(labels, "customer_id", "left")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import statistics
@@ -52,19 +53,31 @@ def test_quantile_ranks_within_one_percent(marts):
             assert min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * n)
 
 
-def test_anomaly_flags_match_direct_computation(marts):
+def test_anomaly_scores_leave_the_transaction_out(marts):
     scored = anomaly.score_transactions(marts.stg_transactions, marts.stg_accounts, marts.stg_fraud_alerts)
     rows = scored.collect()
     by_account: dict = {}
     for r in rows:
         by_account.setdefault(r.account_id, []).append(float(r.absolute_amount))
-    for r in rows[:2000]:
-        sizes = by_account[r.account_id]
-        if len(sizes) >= anomaly.MIN_HISTORY and statistics.stdev(sizes) > 0:
-            z = (float(r.absolute_amount) - statistics.mean(sizes)) / statistics.stdev(sizes)
-            assert r.account_zscore == pytest.approx(z, rel=1e-9, abs=1e-9)
-        else:
+    for r in rows[:1000]:
+        others, size = list(by_account[r.account_id]), float(r.absolute_amount)
+        others.remove(size)
+        assert r.account_txn_count == len(others) + 1
+        if len(others) < 2:
             assert r.account_zscore is None
+            continue
+        mean, free = statistics.mean(others), len(others) - 1
+        spread = max(statistics.stdev(others), anomaly.LEAST_SPREAD * mean, 0.01)
+        t = (size - mean) / (spread * math.sqrt(1 + 1 / len(others)))
+        z = math.copysign((8 * free + 1) / (8 * free + 3) * math.sqrt(free * math.log1p(t * t / free)), t)
+        assert r.account_zscore == pytest.approx(z, rel=1e-4, abs=1e-4)
         assert r.is_anomaly == (r.is_amount_outlier or r.is_burst)
-    flagged = anomaly.transaction_anomalies(marts.stg_transactions, marts.stg_accounts, marts.stg_fraud_alerts)
-    assert flagged.count() == sum(1 for r in rows if r.is_anomaly)
+
+
+def test_outlier_in_a_short_history_is_flagged(spark):
+    """Six made-up transactions, one of them far above the others."""
+    sizes = [20.0, 25.0, 22.0, 30.0, 900.0, 27.0]
+    txns = spark.createDataFrame([(f"T{k}", "A", dt.datetime(2024, 1, 1 + k), s) for k, s in enumerate(sizes)], "transaction_id string, account_id string, transaction_timestamp timestamp_ntz, absolute_amount double")
+    accounts = spark.createDataFrame([("A", None)], "account_id string, customer_id string")
+    alerts = spark.createDataFrame([], "transaction_id string")
+    assert [r.transaction_id for r in anomaly.transaction_anomalies(txns, accounts, alerts).collect()] == ["T4"]

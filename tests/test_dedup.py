@@ -14,9 +14,7 @@ def test_hot_group_of_copies_collapses(spark):
     assert rows == [("A", 2, "new"), ("B", 5, "only"), ("HOT", 1, "same")]
 
 
-def test_copies_are_combined_before_the_shuffle(spark):
+def test_copies_are_limited_before_the_shuffle(spark):
     df = spark.createDataFrame([("A", 1, "x")], "k string, v int, note string")
     plan = latest_per_key(df, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
-    first_exchange = plan.index("Exchange")
-    assert "HashAggregate" in plan[first_exchange:] or "SortAggregate" in plan[first_exchange:]
-    assert "partial" in plan
+    assert "WindowGroupLimit" in plan[plan.index("Exchange") :], "a group limit stands below the exchange"

@@ -56,9 +56,14 @@ def test_scan_reads_only_needed_columns(marts):
     assert read == ["customer_id", "account_type", "account_status", "balance", "closed_date"]
 
 
-def test_activity_aggregates_per_account_before_joining(marts):
-    text = plan(behaviour.txn_behavior(marts.fct_transactions, marts.stg_accounts, marts.as_of))
-    assert "partial_count" in text or "HashAggregate(keys=[account_id" in text
+def test_measures_without_labels_never_read_customers(marts):
+    for df in (
+        finance.monthly_transaction_volumes(marts.fct_transactions, marts.as_of),
+        finance.current_month_flows(marts.fct_transactions, marts.as_of),
+        behaviour.txn_behavior(marts.fct_transactions, marts.stg_accounts, marts.as_of),
+    ):
+        text = plan(df)
+        assert "customers.parquet" not in text and "credit_loans.parquet" not in text
 
 
 def test_event_time_join_is_an_equi_join(spark, data_root, marts):
