@@ -1,7 +1,6 @@
-"""A five-customer bank built for the tests.
+"""A four-customer bank made up for the tests, with values on the limits of the rules.
 
 The figures asserted in the tests were worked out by hand from these rows.
-Names, e-mails, phones and addresses are made up for the test.
 """
 
 from __future__ import annotations
@@ -22,63 +21,56 @@ def t(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-# Made-up customers (invented names and contact details).
+# Made-up customers: K1 to K3 are active, K4 has left.
 CUSTOMER_ROWS = [
-    ("CUST001", "Ada", "Quill", "ada.quill@example.test", "+44 20 0000 0001", d("1985-03-15"), "1 Test Row", "Flat 1",
-     "Sampleton", "ZZ1 1AA", "United Kingdom", d("2020-01-15"), "ACTIVE", "LOW", LOAD, LOAD),
-    ("CUST002", "Bo", "Reed", "bo.reed@example.test", "+44 20 0000 0002", d("1990-07-22"), "2 Test Row", None,
-     "Sampleton", "ZZ1 1AB", "United Kingdom", d("2021-03-10"), "ACTIVE", "MEDIUM", LOAD, LOAD),
-    ("CUST003", "Cy", "Stone", "cy.stone@example.test", "+44 20 0000 0003", d("1978-11-03"), "3 Test Row", "Unit 3",
-     "Sampleton", "ZZ1 1AC", "United Kingdom", d("2019-08-20"), "ACTIVE", "LOW", LOAD, LOAD),
-    ("CUST004", "Di", "Tarn", "di.tarn@example.test", "+44 20 0000 0004", d("1992-12-01"), "4 Test Row", None,
-     "Sampleton", "ZZ1 1AD", "United Kingdom", d("2022-01-05"), "ACTIVE", "HIGH", LOAD, LOAD),
-    ("CUST005", "Ed", "Vale", "ed.vale@example.test", "+44 20 0000 0005", d("1983-05-18"), "5 Test Row", None,
-     "Sampleton", "ZZ1 1AE", "United Kingdom", d("2020-11-30"), "INACTIVE", "MEDIUM", LOAD, LOAD),
+    ("K1", "Ona", "Birch", "ona@example.test", "+44 20 0000 0011", d("1984-02-10"), "1 Made Up Way", None,
+     "Testham", "ZZ9 1AA", "United Kingdom", d("2018-06-01"), "ACTIVE", "LOW", LOAD, LOAD),
+    ("K2", "Pim", "Cedar", "pim@example.test", "+44 20 0000 0012", d("1999-08-08"), "2 Made Up Way", None,
+     "Testham", "ZZ9 1AB", "United Kingdom", d("2022-05-05"), "ACTIVE", "MEDIUM", LOAD, LOAD),
+    ("K3", "Ray", "Elm", "ray@example.test", "+44 20 0000 0013", d("1960-01-01"), "3 Made Up Way", "Top floor",
+     "Testham", "ZZ9 1AC", "United Kingdom", d("2010-10-10"), "ACTIVE", "HIGH", LOAD, LOAD),
+    ("K4", "Sia", "Fir", "sia@example.test", "+44 20 0000 0014", d("1975-12-31"), "4 Made Up Way", None,
+     "Testham", "ZZ9 1AD", "United Kingdom", d("2016-03-03"), "INACTIVE", "LOW", LOAD, LOAD),
 ]
 
+# Balances per customer stand on the segment limits: 50000.00, 1000.00 and 10000.00.
 ACCOUNT_ROWS = [
-    ("ACC001", "CUST001", "12345678", "CURRENT", "ACTIVE", D("2500.50"), "GBP", d("2020-01-15"), None, D("0.0100"), D("1000.00"), LOAD, LOAD),
-    ("ACC002", "CUST001", "12345679", "SAVINGS", "ACTIVE", D("15000.00"), "GBP", d("2020-02-01"), None, D("0.0250"), D("0.00"), LOAD, LOAD),
-    ("ACC003", "CUST002", "23456789", "CURRENT", "ACTIVE", D("1200.75"), "GBP", d("2021-03-10"), None, D("0.0100"), D("500.00"), LOAD, LOAD),
-    ("ACC004", "CUST003", "34567890", "CURRENT", "ACTIVE", D("3400.25"), "GBP", d("2019-08-20"), None, D("0.0100"), D("2000.00"), LOAD, LOAD),
-    ("ACC005", "CUST003", "34567891", "SAVINGS", "ACTIVE", D("25000.00"), "GBP", d("2019-09-15"), None, D("0.0300"), D("0.00"), LOAD, LOAD),
-    ("ACC006", "CUST004", "45678901", "CURRENT", "ACTIVE", D("800.00"), "GBP", d("2022-01-05"), None, D("0.0100"), D("1500.00"), LOAD, LOAD),
-    ("ACC007", "CUST005", "56789012", "CURRENT", "CLOSED", D("0.00"), "GBP", d("2020-11-30"), d("2023-06-15"), D("0.0100"), D("0.00"), LOAD, LOAD),
+    ("B1", "K1", "00000011", "CURRENT", "ACTIVE", D("9000.00"), "GBP", d("2018-06-01"), None, D("0.0000"), D("0.00"), LOAD, LOAD),
+    ("B2", "K1", "00000012", "SAVINGS", "ACTIVE", D("41000.00"), "GBP", d("2018-07-01"), None, D("0.0200"), D("0.00"), LOAD, LOAD),
+    ("B3", "K2", "00000013", "CURRENT", "ACTIVE", D("999.99"), "GBP", d("2022-05-05"), None, D("0.0000"), D("100.00"), LOAD, LOAD),
+    ("B4", "K3", "00000014", "SAVINGS", "ACTIVE", D("10000.00"), "GBP", d("2010-10-10"), None, D("0.0200"), D("0.00"), LOAD, LOAD),
+    ("B5", "K4", "00000015", "CURRENT", "CLOSED", D("0.00"), "GBP", d("2016-03-03"), d("2023-03-01"), D("0.0000"), D("0.00"), LOAD, LOAD),
+    ("B6", "K2", "00000016", "SAVINGS", "ACTIVE", D("0.01"), "GBP", d("2022-06-06"), None, D("0.0200"), D("0.00"), LOAD, LOAD),
 ]
 
+# X2 falls on a Saturday and X3 on a Monday; X5 and X6 add up to the balance of B4.
 TRANSACTION_ROWS = [
-    ("TXN001", "ACC001", "DEBIT", D("-25.50"), "GBP", t("2024-01-15 10:30:00"), "Coffee", "Cafe", "Food & Drink", "REF001", D("2475.00"), LOAD),
-    ("TXN002", "ACC001", "CREDIT", D("2000.00"), "GBP", t("2024-01-01 09:00:00"), "Salary", "Employer", "Salary", "SAL001", D("2500.50"), LOAD),
-    ("TXN003", "ACC001", "DEBIT", D("-150.00"), "GBP", t("2024-01-10 14:20:00"), "Groceries", "Grocer", "Groceries", "GRO001", D("2350.50"), LOAD),
-    ("TXN004", "ACC002", "CREDIT", D("1000.00"), "GBP", t("2024-01-05 12:00:00"), "Transfer", "Internal", "Transfer", "TRF001", D("16000.00"), LOAD),
-    ("TXN005", "ACC003", "DEBIT", D("-45.75"), "GBP", t("2024-01-12 16:45:00"), "Online", "Web shop", "Online Retail", "AMZ001", D("1154.00"), LOAD),
-    ("TXN006", "ACC004", "CREDIT", D("1800.00"), "GBP", t("2024-01-01 08:30:00"), "Freelance", "Client", "Freelance", "FRL001", D("5200.25"), LOAD),
-    ("TXN007", "ACC004", "DEBIT", D("-1800.00"), "GBP", t("2024-01-20 11:15:00"), "Rent", "Landlord", "Housing", "RENT001", D("3400.25"), LOAD),
+    ("X1", "B1", "CREDIT", D("4000.00"), "GBP", t("2024-01-03 09:15:00"), "Pay", "Works", "Salary", "P1", None, LOAD),
+    ("X2", "B1", "DEBIT", D("-1000.00"), "GBP", t("2024-01-06 19:00:00"), "Sofa", "Shop", "Retail", "P2", None, LOAD),
+    ("X3", "B3", "DEBIT", D("-60.00"), "GBP", t("2024-01-22 08:00:00"), "Food", "Market", "Groceries", "P3", None, LOAD),
+    ("X4", "B2", "CREDIT", D("500.00"), "GBP", t("2023-12-05 12:00:00"), "Saved", "Own", "Transfer", "P4", None, LOAD),
+    ("X5", "B4", "DEBIT", D("-250.00"), "GBP", t("2023-08-15 12:00:00"), "Gift", "Shop", "Retail", "P5", None, LOAD),
+    ("X6", "B4", "CREDIT", D("10250.00"), "GBP", t("2023-08-01 12:00:00"), "Moved in", "Own", "Transfer", "P6", None, LOAD),
 ]
 
 LOAN_ROWS = [
-    ("LOAN001", "CUST001", "PERSONAL", D("15000.00"), D("12500.00"), D("0.0750"), 60, D("280.50"), d("2021-06-01"), d("2026-06-01"), "ACTIVE", "NONE", D("0.00"), LOAD, LOAD),
-    ("LOAN002", "CUST002", "MORTGAGE", D("250000.00"), D("235000.00"), D("0.0325"), 360, D("1200.00"), d("2021-09-15"), d("2051-09-15"), "ACTIVE", "PROPERTY", D("300000.00"), LOAD, LOAD),
-    ("LOAN003", "CUST003", "AUTO", D("25000.00"), D("18750.00"), D("0.0525"), 48, D("575.00"), d("2022-03-01"), d("2026-03-01"), "ACTIVE", "VEHICLE", D("22000.00"), LOAD, LOAD),
-    ("LOAN004", "CUST004", "PERSONAL", D("8000.00"), D("7200.00"), D("0.0850"), 36, D("245.00"), d("2023-01-15"), d("2026-01-15"), "ACTIVE", "NONE", D("0.00"), LOAD, LOAD),
-    ("LOAN005", "CUST001", "CREDIT_CARD", D("5000.00"), D("2500.00"), D("0.1950"), 0, D("0.00"), d("2020-05-01"), None, "ACTIVE", "NONE", D("0.00"), LOAD, LOAD),
-    ("LOAN006", "CUST005", "PERSONAL", D("10000.00"), D("0.00"), D("0.0750"), 36, D("300.00"), d("2021-02-01"), d("2024-02-01"), "CLOSED", "NONE", D("0.00"), LOAD, LOAD),
+    ("L1", "K1", "MORTGAGE", D("200000.00"), D("50000.00"), D("0.0300"), 300, D("900.00"), d("2020-01-31"), d("2045-01-31"), "ACTIVE", "PROPERTY", D("400000.00"), LOAD, LOAD),
+    ("L2", "K2", "PERSONAL", D("1000.00"), D("950.00"), D("0.0900"), 12, D("90.00"), d("2023-12-31"), d("2024-12-31"), "ACTIVE", "NONE", D("0.00"), LOAD, LOAD),
+    ("L3", "K3", "CREDIT_CARD", D("2000.00"), D("1000.00"), D("0.1800"), 0, D("0.00"), d("2022-02-01"), None, "ACTIVE", "NONE", D("0.00"), LOAD, LOAD),
 ]
 
+# Times from alert to resolution: two minutes over a full hour, open, and a day and forty minutes.
 ALERT_ROWS = [
-    ("ALERT001", "TXN001", "CUST001", "ACC001", "VELOCITY", "MEDIUM", t("2024-01-15 10:35:00"), "Burst", "RESOLVED", "Confirmed", t("2024-01-15 15:30:00"), True, LOAD, LOAD),
-    ("ALERT002", "TXN003", "CUST001", "ACC001", "AMOUNT", "LOW", t("2024-01-10 14:25:00"), "Amount", "RESOLVED", "Normal", t("2024-01-10 16:00:00"), True, LOAD, LOAD),
-    ("ALERT003", "TXN005", "CUST002", "ACC003", "MERCHANT", "HIGH", t("2024-01-12 16:50:00"), "Merchant", "ACTIVE", "Open", None, False, LOAD, LOAD),
-    ("ALERT004", "TXN007", "CUST003", "ACC004", "AMOUNT", "HIGH", t("2024-01-20 11:20:00"), "Large", "RESOLVED", "Rent", t("2024-01-20 14:00:00"), True, LOAD, LOAD),
-    ("ALERT005", None, "CUST004", None, "BEHAVIORAL", "MEDIUM", t("2024-01-18 09:00:00"), "Location", "RESOLVED", "Travel", t("2024-01-18 10:30:00"), True, LOAD, LOAD),
+    ("R1", "X2", "K1", "B1", "AMOUNT", "HIGH", t("2024-01-06 19:59:00"), "Large", "RESOLVED", "Fine", t("2024-01-06 20:01:00"), True, LOAD, LOAD),
+    ("R2", "X3", "K2", "B3", "MERCHANT", "LOW", t("2024-01-22 08:05:00"), "New shop", "ACTIVE", "Open", None, False, LOAD, LOAD),
+    ("R3", None, "K3", None, "VELOCITY", "MEDIUM", t("2024-01-10 23:30:00"), "Many", "RESOLVED", "Fine", t("2024-01-12 00:10:00"), True, LOAD, LOAD),
 ]
 
+# Next reviews: on the reporting date, on a leap day, and overdue.
 KYC_ROWS = [
-    ("KYC001", "CUST001", "COMPLETED", d("2020-01-20"), 25, "LOW", d("2023-01-20"), d("2024-01-20"), "VERIFIED", "VERIFIED", "VERIFIED", True, False, "CLEARED", False, LOAD, LOAD),
-    ("KYC002", "CUST002", "COMPLETED", d("2021-03-15"), 45, "MEDIUM", d("2023-03-15"), d("2024-03-15"), "VERIFIED", "VERIFIED", "VERIFIED", True, False, "CLEARED", False, LOAD, LOAD),
-    ("KYC003", "CUST003", "COMPLETED", d("2019-08-25"), 15, "LOW", d("2023-08-25"), d("2024-08-25"), "VERIFIED", "VERIFIED", "VERIFIED", True, False, "CLEARED", False, LOAD, LOAD),
-    ("KYC004", "CUST004", "COMPLETED", d("2022-01-10"), 75, "HIGH", d("2023-01-10"), d("2024-01-10"), "VERIFIED", "VERIFIED", "PENDING", True, False, "FLAGGED", True, LOAD, LOAD),
-    ("KYC005", "CUST005", "INCOMPLETE", d("2020-12-05"), 55, "MEDIUM", d("2022-12-05"), d("2023-12-05"), "VERIFIED", "PENDING", "VERIFIED", False, False, "PENDING", False, LOAD, LOAD),
+    ("Y1", "K1", "COMPLETED", d("2018-06-02"), 10, "LOW", d("2023-01-31"), d("2024-01-31"), "VERIFIED", "VERIFIED", "VERIFIED", True, False, "CLEARED", False, LOAD, LOAD),
+    ("Y2", "K2", "COMPLETED", d("2022-05-06"), 50, "MEDIUM", d("2023-02-28"), d("2024-02-29"), "VERIFIED", "VERIFIED", "VERIFIED", True, False, "CLEARED", False, LOAD, LOAD),
+    ("Y3", "K3", "COMPLETED", d("2010-10-11"), 80, "HIGH", d("2022-12-31"), d("2023-12-31"), "VERIFIED", "VERIFIED", "PENDING", True, True, "FLAGGED", True, LOAD, LOAD),
 ]
 
 

@@ -38,7 +38,7 @@ def test_warning_lets_the_run_finish(spark, seeds):
         spark, with_extracts(spark, seeds), store, severity={"assert_balance_reconciliation": "warn"}
     ).collect()
     assert not [r for r in log if r.status in ("skipped", "error")]
-    assert store.read("customer_analytics").count() == 4
+    assert store.read("customer_analytics").count() == 3
     assert store.read("financial_kpis").count() == 1
 
 
