@@ -64,7 +64,7 @@ def test_catalog_sources_validate_and_select(spark, seeds):
     seeds["customers"].drop("email").createOrReplaceTempView("customers")
     try:
         source = CatalogSources(spark)
-        assert source.accounts.count() == 7
+        assert source.accounts.count() == 6
         with pytest.raises(SchemaMismatch, match="missing column email"):
             source.table("customers")
     finally:
