@@ -8,31 +8,36 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.workspace import Workspace
 
 
+def _rank(column: str):
+    return F.struct(F.xxhash64(column).alias("rank"), F.col(column).alias("node"))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Map every node of the links ``(a, b)`` to one node of its group: columns ``node``, ``root``.
 
     In each round every node joins the neighbour with the smallest random
-    priority (or stays, if its own is smallest), and links between joined
-    nodes disappear. A constant share of the nodes goes per round, whatever
-    the shape of the groups. Minima are combined before the shuffle, so a node
-    with very many links is no hot spot. Links with a null end and links of
-    a node with itself are ignored; repeated links change nothing.
+    rank (or stays, if its own is smallest), and links between joined nodes
+    disappear. Ranks are the same in all rounds, so a star is one node after two of
+    them; in groups of any other shape, at least the nodes of locally highest
+    rank go. Minima are combined before the shuffle, so a node with very many
+    links is no hot spot. The steps of all rounds are put together at the end. Links
+    with a null end and links of a node with itself are ignored; repeated
+    links change nothing.
     """
     work = Workspace(links.sparkSession, "groups")
     ends = links.where("a <> b").select("a", "b")
-    edges = work.save(ends.union(ends.select("b", "a")).distinct(), "edges")
-    roots = work.save(edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct(), "roots")
-    step = 0
+    edges = work.save(ends.union(ends.select("b", "a")).distinct(), "edges0")
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    rounds: list[DataFrame] = []
     while not edges.isEmpty():
-        step += 1
-        rank = lambda c: F.struct(F.xxhash64(F.lit(step), F.col(c)).alias("rank"), F.col(c).alias("node"))
-        nearest = edges.groupBy(F.col("a").alias("from")).agg(F.min(rank("b")).alias("best"), F.min(rank("a")).alias("own"))
-        hops = work.save(nearest.select("from", F.least("best", "own")["node"].alias("to")), f"hops{step}")
-        roots = work.save(
-            roots.join(hops, roots.root == hops["from"], "left").select("node", F.coalesce("to", "root").alias("root")), f"roots{step}"
-        )
-        left, right = (hops.select(F.col("from").alias(c), F.col("to").alias(f"to_{c}")) for c in ("a", "b"))
+        nearest = edges.groupBy("a").agg(F.min(_rank("b")).alias("best"))
+        hops = work.save(nearest.select(F.col("a").alias("node"), F.least("best", _rank("a"))["node"].alias("root")), "hops")
+        rounds.append(hops)
+        left, right = (hops.select(F.col("node").alias(c), F.col("root").alias(f"to_{c}")) for c in ("a", "b"))
         joined = edges.join(left, "a").join(right, "b").where("to_a <> to_b")
-        edges = work.save(joined.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), f"edges{step}")
-        work.drop("edges", "roots", f"hops{step}", f"edges{step - 1}", f"roots{step - 1}")
+        edges = work.save(joined.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), f"edges{len(rounds)}")
+        work.drop(f"edges{len(rounds) - 1}")
+    for k, hops in enumerate(reversed(rounds)):
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        roots = hops.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root")) if k else hops
     return roots

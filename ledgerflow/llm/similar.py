@@ -273,6 +273,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     links: list[DataFrame] = []
     state = lists.withColumn("class", F.col("id"))
+    classes_of = lists.select("id", F.col("id").alias("root")).limit(0)
     t = SIMILARITY
     for step in range(LEADER_ROUNDS + 1):
         open_lists = state.groupBy("list").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct(F.xxhash64(F.lit(step), "class", "id"), "id", "size", "class")).alias("leader"))
@@ -290,13 +291,17 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         near = F.least(size, other_size) * t.denominator >= F.greatest(size, other_size) * t.numerator
         pairs = met.where(near).select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
         pairs = work.save(pairs, "pairs")
-        links.append(work.save(_verified(pairs, sets, work), f"links{step}"))
+        if pairs.isEmpty():  # every list is of one class
+            break
+        links.append(work.save(_verified(pairs, sets, work), "links"))
         classes_of = linked_groups(reduce(DataFrame.union, links)).select(F.col("node").alias("id"), "root")
+        work.drop("pairs", "likely")
         if step < LEADER_ROUNDS:
             state = work.save(lists.join(classes_of, "id", "left").select("list", "id", "size", F.coalesce("root", "id").alias("class")), f"state{step}")
-    work.drop("lists", "sets", "rest", *[f"state{k}" for k in range(LEADER_ROUNDS)])
+    work.drop("sets", "rest", "links", *[f"state{k}" for k in range(LEADER_ROUNDS)])
 
     grouped = work.save(members.join(classes_of, "id", "left").select("doc", "size", F.coalesce("root", "id").alias("root")), "grouped")
+    work.drop("lists", "members")
     smallest = grouped.groupBy("root").agg(F.min("doc").alias("component_id"))
     own = F.when(F.col("size") == 0, F.col("doc")).otherwise(F.col("component_id"))
     return grouped.join(smallest, "root").select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), own.alias("component_id"))
