@@ -14,6 +14,7 @@ Repeated rows are stored as often as they come.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(ids)
     ids = ids.astype(np.uint64)
     wide = ids >> np.uint64(60) > 0
-    width = np.where(wide, 61, np.ceil(np.log2(ids.astype(np.float64) + 1)).astype(np.int64))
-    width = np.maximum(width, 1)
+    width = np.where(wide, 61, np.clip(np.frexp(ids.astype(np.float64))[1], 1, 60))
     block_end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
     # The fullest word that can start at each id: the widest of its ids must fit.
     choice = np.full(n, APART)
@@ -93,8 +93,8 @@ def _library_tokens(tokenizer_json: str) -> WordTable:
     tokenizer.no_padding()
 
     def tokenize(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        return np.array([i for one in ids for i in one], np.int64), np.array([len(one) for one in ids], np.int64)
+        encoded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int64), np.fromiter(map(len, encoded), np.int64)
 
     return WordTable(bytes.split, tokenize)
 

@@ -9,7 +9,7 @@ import numpy as np
 from ledgerflow.llm.arrays import ranges
 
 #: Words whose tokens are kept in memory; beyond, the table starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 class WordTable:
