@@ -31,6 +31,7 @@ from ledgerflow.sources.schemas import TRANSACTIONS
 from ledgerflow.sources.store import TableStore
 
 DAILY_FLOWS = "daily_account_flows"
+CHANGING_MONTHS = "daily_account_flows_changing"
 DEFAULT_FILES_PER_TRIGGER = 4
 
 
@@ -59,6 +60,19 @@ class DailyFlowState:
     def read(self) -> DataFrame:
         return self.store.read(DAILY_FLOWS)
 
+    def changing(self, batch_id: int) -> list[tuple]:
+        """The months noted for this batch, if it has been tried before."""
+        if not self.store.exists(CHANGING_MONTHS):
+            return []
+        noted = self.store.read(CHANGING_MONTHS).where(F.col("batch_id") == batch_id)
+        return [tuple(r) for r in noted.select(*FACT_PARTITIONS).collect()]
+
+    def note(self, batch_id: int, months: list[tuple]) -> None:
+        """Record the months a batch changes, before the fact is written."""
+        schema = "batch_id long, " + ", ".join(f"{c} int" for c in FACT_PARTITIONS)
+        rows = self.store.spark.createDataFrame([(batch_id, *m) for m in months], schema)
+        self.store.replace(CHANGING_MONTHS, rows)
+
     def refresh(self, fact: DataFrame, touched: list[tuple]) -> None:
         """Recompute the touched months from the fact (idempotent)."""
         if not touched:
@@ -97,9 +111,16 @@ class FactSink(StagedSink):
         cleaned = staged_rows(batch).persist()
         try:
             self.staged.merge(cleaned)
-            report = self.fact.merge(self.prepare(cleaned))
-            if report.touched:
-                self.flows.refresh(self.fact.read(), report.touched)
+            # Months that an unfinished attempt at this batch has changed in the fact.
+            started = self.flows.changing(batch_id)
+            report = self.fact.merge(
+                self.prepare(cleaned),
+                cleaned.select("transaction_id", "created_at"),
+                lambda months: self.flows.note(batch_id, sorted({*months, *started})),
+            )
+            months = sorted({*report.touched, *started})
+            if months:
+                self.flows.refresh(self.fact.read(), months)
         finally:
             cleaned.unpersist()
 

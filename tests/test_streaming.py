@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.config import RunParams
@@ -68,6 +69,30 @@ def test_stream_restart_and_replay_equal_batch(spark, seeds):
     assert sorted_rows(volumes) == sorted_rows(batch_volumes)
 
 
+def test_stop_between_fact_and_flows(spark, seeds, monkeypatch):
+    feed = spark.createDataFrame(FEED, TRANSACTIONS)
+    marts = MartBuilder(TableSource({**seeds, "transactions": feed}), RunParams())
+    store = TableStore.for_run(spark, "test-stream")
+    context = loads.store_account_context(store, marts.stg_accounts, marts.dim_customers)
+    sink = streams.FactSink(store, context, marts.params)
+    cut = F.lit("2024-01-06").cast("timestamp_ntz")
+    sink(feed.where(F.col("created_at") < cut), 0)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    late = feed.where(F.col("created_at") >= cut)  # moves N2 out of December
+    with monkeypatch.context() as patched:
+        patched.setattr(sink.flows, "refresh", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            sink(late, 1)
+    sink(late, 1)
+    since = add_months(marts.as_of, -12)
+    volumes = streams.monthly_volumes_view(streams.DailyFlowState(store).read(), since)
+    fact = enrich_transactions(staging.stg_transactions(feed), account_context(marts.stg_accounts, marts.dim_customers), marts.as_of)
+    assert sorted_rows(volumes) == sorted_rows(finance.monthly_transaction_volumes(fact, marts.as_of))
+
+
 def test_current_month_view_on_empty_month(spark):
     empty = spark.createDataFrame(
         [],
