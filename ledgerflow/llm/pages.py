@@ -9,8 +9,11 @@ them. A container (a ``div``, say, or a whole ``article`` element) with one
 block over the threshold is taken whole, so short paragraphs and headings stay.
 
 Elements that are never part of an article are left out before: by tag (menus,
-forms, scripts) or by the words in their class and id (adverts, comments,
-notices). Null and empty pages have an empty text; broken markup is read like
+scripts) or by the words in their class and id (adverts, comments, notices).
+Such words can also stand on an article or on what is around it (a topic, a
+layout), and whole pages can stand in a form. So an ``article`` or ``main`` element
+and whatever holds most of the text are not left out for their name; there the
+scores decide. Only a discussion that follows other prose is. Null and empty pages have an empty text; broken markup is read like
 browsers do, as far as it matters for text. Other columns pass through.
 """
 
@@ -47,7 +50,7 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 #: Elements that keep an end tag inside them from ending what is around them.
 _SCOPES = frozenset("html body div section article main table td th ul ol dl form aside nav header footer blockquote".split())
 
-LEFT_OUT_TAGS = frozenset("nav header footer aside form button select option label svg canvas object audio video dialog menu".split())
+LEFT_OUT_TAGS = frozenset("nav header footer aside button select option label svg canvas object audio video dialog menu".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner "
     "cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup paywall "
@@ -56,6 +59,8 @@ LEFT_OUT_NAMES = frozenset(
     "menu nav navbar navigation breadcrumb breadcrumbs pagination pager header masthead topbar footer copyright "
     "login search form toolbar complementary contentinfo".split()
 )
+#: Those of them that name what readers add, which can be longer than the article.
+DISCUSSION_NAMES = frozenset("comment comments commentlist respond response responses reply replies disqus discussion".split())
 #: Words before such a name that make it say something else: ``no-sidebar``, ``entry-header``.
 _NOT_AFTER = frozenset("no has with without".split())
 _ARTICLE_NAMES = frozenset("article entry post story content".split())
@@ -68,6 +73,7 @@ THRESHOLD = 0.15
 
 
 class _Element(NamedTuple):
+    number: int
     tag: str
     path: str
     left_out: bool
@@ -85,38 +91,84 @@ class Block(NamedTuple):
     title: bool
 
 
+class _Named(NamedTuple):
+    """An element whose name says that it is outside the article."""
+
+    number: int
+    landmark: bool
+    discussion: bool
+    before: int
+
+
+class _Piece(NamedTuple):
+    number: int
+    link: bool
+    text: str
+
+
 @lru_cache(10_000)
-def _labels(attributes: str) -> tuple[str, bool, bool]:
-    """Class and id without digits, whether they name something outside the article, and whether that is a header."""
+def _labels(attributes: str) -> tuple[str, frozenset[str], bool]:
+    """Class and id without digits, the words in them that name something outside the article, and whether it is hidden."""
     values = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
     words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", values)]
     named = {w for before, w in zip(["", *words], words, strict=False) if w in LEFT_OUT_NAMES and before not in _NOT_AFTER and not (w == "header" and before in _ARTICLE_NAMES)}
-    return ".".join(words), bool(named - {"header"}) or bool(_HIDDEN.search(attributes)), "header" in named
+    return ".".join(words), frozenset(named), bool(_HIDDEN.search(attributes))
+
+
+def _prose(pieces: list[_Piece]) -> int:
+    """How much a block reads like an article: its length, links aside, times its punctuation marks."""
+    text = " ".join("".join(p.text for p in pieces if not p.link).split())
+    return len(text) * (1 + len(PUNCTUATION.findall(text)))
+
+
+def _outside(named: list[_Named], parents: list[int], blocks: list[list[_Piece]], headed: set[int]) -> list[bool]:
+    """For each element, whether it is left out for its name or that of an element around it.
+
+    ``headed`` has the elements that hold a main heading or a ``main`` element.
+    """
+    out = [False] * len(parents)
+    if not named:
+        return out
+    sizes = [0] * len(parents)
+    for pieces in blocks:
+        for p in pieces:
+            if not p.link:
+                sizes[p.number] += len(p.text.strip())
+    last = list(range(len(parents)))
+    for k in range(len(parents) - 1, 0, -1):
+        sizes[parents[k]] += sizes[k]
+        last[parents[k]] = max(last[parents[k]], last[k])
+    for e in named:
+        if out[e.number]:
+            continue
+        kept = e.landmark or 2 * sizes[e.number] > sizes[0]
+        if kept and e.discussion and e.number not in headed:
+            own = max((_prose(b) for b in blocks[e.before :] if e.number <= b[0].number <= last[e.number]), default=0)
+            kept = all(_prose([p for p in b if not out[p.number]]) < THRESHOLD * own for b in blocks[: e.before])
+        if not kept:
+            out[e.number : last[e.number] + 1] = [True] * (last[e.number] + 1 - e.number)
+    return out
 
 
 def text_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, without the elements that are left out."""
-    stack = [_Element("", "", False, False, 1.0, 0)]
-    found: list[Block] = []
-    pieces: list[str] = []
-    unlinked = end = containers = 0
+    stack = [_Element(0, "", "", False, False, 1.0, 0)]
+    parents = [0]
+    named: list[_Named] = []
+    headed: set[int] = set()
+    found: list[tuple[_Element, list[_Piece]]] = []
+    pieces: list[_Piece] = []
+    end = containers = 0
 
     def finish() -> None:
-        nonlocal unlinked
-        if pieces:
-            text = " ".join(unescape("".join(pieces)).split())
-            if text:
-                block = next(e for e in reversed(stack) if e.tag in BLOCKS or not e.tag)
-                found.append(Block(block.path, block.container, block.weight, text, unlinked, block.tag == "h1"))
-            pieces.clear()
-        unlinked = 0
+        nonlocal pieces
+        if any(not p.text.isspace() for p in pieces):
+            found.append((next(e for e in reversed(stack) if e.tag in BLOCKS or not e.tag), pieces))
+        pieces = []
 
     def add(text: str) -> None:
-        nonlocal unlinked
         if text and not stack[-1].left_out:
-            pieces.append(text)
-            if not stack[-1].link:
-                unlinked += len(text)
+            pieces.append(_Piece(stack[-1].number, stack[-1].link, text))
 
     def leave(tags: set[str], scopes: frozenset[str]) -> None:
         """End the innermost of these elements that is open within the scope, and all in it."""
@@ -147,20 +199,33 @@ def text_blocks(html: str) -> list[Block]:
         if tag in _ENDED_BY:
             leave(_ENDED_BY[tag], _SCOPES - _ENDED_BY[tag])
         parent = stack[-1]
-        label, left_out, header = _labels(token["attributes"])
-        if tag in ("html", "body"):
-            left_out = header = False
+        label, names, hidden = _labels(token["attributes"])
         in_article = parent.weight > 1
-        left_out = left_out or (tag in LEFT_OUT_TAGS and tag != "header") or ((header or tag == "header") and not in_article)
+        left_out = tag not in ("html", "body") and (hidden or (tag in LEFT_OUT_TAGS and not (tag == "header" and in_article)))
+        number = len(parents)
+        parents.append(parent.number)
+        if tag not in ("html", "body") and (tag == "form" or names - {"header"} or (names and not in_article)):
+            named.append(_Named(number, tag in LANDMARKS, not names.isdisjoint(DISCUSSION_NAMES), len(found)))
+        if tag in ("h1", "main"):
+            headed.update(e.number for e in stack)
+            headed.add(number)
         container = parent.container
         if tag in CONTAINERS and parent.weight < LANDMARKS["article"]:
             containers += 1
             container = containers
         path = f"{parent.path}/{tag}.{label}" if tag in BLOCKS else parent.path
-        stack.append(_Element(tag, path, parent.left_out or left_out, parent.link or tag == "a", max(parent.weight, LANDMARKS.get(tag, 1.0)), container))
+        stack.append(_Element(number, tag, path, parent.left_out or left_out, parent.link or tag == "a", max(parent.weight, LANDMARKS.get(tag, 1.0)), container))
     add(html[end:])
     finish()
-    return found
+
+    out = _outside(named, parents, [p for _, p in found], headed)
+    blocks = []
+    for block, pieces in found:
+        inside = [p for p in pieces if not out[p.number]]
+        text = " ".join(unescape("".join(p.text for p in inside)).split())
+        if text:
+            blocks.append(Block(block.path, block.container, block.weight, text, sum(len(p.text) for p in inside if not p.link), block.tag == "h1"))
+    return blocks
 
 
 def _smoothed(values: list[float], blocks: list[Block]) -> list[float]:

@@ -193,6 +193,33 @@ def test_main_text_of_a_page():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+PROSE = "<p>The council met on Monday, and after a long debate it agreed on the plan, with some changes.</p>"
+SAID = "The council met on Monday, and after a long debate it agreed on the plan, with some changes."
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<article class="post category-social">{}</article>',
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<form action="/page"><div>{}</div></form>',
+        '<div class="page comments-open">{}</div>',
+        '<main class="menu-open"><section>{}</section></main>',
+    ],
+)
+def test_articles_are_not_left_out_for_a_name_around_them(around):
+    advert = '<div class="ad"><p>Buy one, get one, today.</p></div>'
+    page = f"<body>{advert}{around.format(2 * PROSE + advert)}<div class='sidebar'><p>Other news, in short.</p></div></body>"
+    assert pages.main_text(page) == f"{SAID}\n{SAID}"
+
+
+def test_long_discussions_are_left_out():
+    """The readers' comments are made up for the test."""
+    talk = "<p>I think, as so often, that this is wrong, and I will say so at length, again and again.</p>" * 9
+    for discussion in (f'<div id="comments">{talk}</div>', f'<article class="comment">{talk}</article>'):
+        assert pages.main_text(f"<body><div><h1>Plan agreed</h1>{PROSE}</div>{discussion}</body>") == f"Plan agreed\n{SAID}"
+
+
 def _written(df, tmp_path):
     path = str(tmp_path / "files")
     tokenfiles.write_token_files(df, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
