@@ -5,8 +5,9 @@ the root to it. For every path, the mean length of its blocks (links aside) and
 mean number of their punctuation marks are taken. Both are smoothed over
 neighbouring blocks and fused to one score. Articles have long, punctuated
 blocks that share few paths; whatever scores far below the best is not part of
-them. A container (a ``div``, say, or a whole ``article`` element) with one
-block over the threshold is taken whole, so short paragraphs and headings stay.
+them. An ``article`` element with one block over the threshold is taken whole.
+Elsewhere, the smallest container (a ``div``, say) around all such blocks and
+their headline is, so short paragraphs, lists and tables between and beside them stay.
 
 Elements that are never part of an article are left out before: by tag (menus,
 scripts) or by the words in their class and id (adverts, comments, notices).
@@ -23,6 +24,7 @@ import re
 from collections import defaultdict
 from functools import lru_cache
 from html import unescape
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -80,11 +82,13 @@ class _Element(NamedTuple):
     link: bool
     weight: float
     container: int
+    around: tuple[tuple[int, str], ...]
 
 
 class Block(NamedTuple):
     path: str
     container: int
+    around: tuple[tuple[int, str], ...]
     weight: float
     text: str
     unlinked: int
@@ -152,7 +156,7 @@ def _outside(named: list[_Named], parents: list[int], blocks: list[list[_Piece]]
 
 def text_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, without the elements that are left out."""
-    stack = [_Element(0, "", "", False, False, 1.0, 0)]
+    stack = [_Element(0, "", "", False, False, 1.0, 0, ())]
     parents = [0]
     named: list[_Named] = []
     headed: set[int] = set()
@@ -213,8 +217,9 @@ def text_blocks(html: str) -> list[Block]:
         if tag in CONTAINERS and parent.weight < LANDMARKS["article"]:
             containers += 1
             container = containers
+        around = (*parent.around, (number, tag)) if tag in CONTAINERS else parent.around
         path = f"{parent.path}/{tag}.{label}" if tag in BLOCKS else parent.path
-        stack.append(_Element(number, tag, path, parent.left_out or left_out, parent.link or tag == "a", max(parent.weight, LANDMARKS.get(tag, 1.0)), container))
+        stack.append(_Element(number, tag, path, parent.left_out or left_out, parent.link or tag == "a", max(parent.weight, LANDMARKS.get(tag, 1.0)), container, around))
     add(html[end:])
     finish()
 
@@ -224,7 +229,7 @@ def text_blocks(html: str) -> list[Block]:
         inside = [p for p in pieces if not out[p.number]]
         text = " ".join(unescape("".join(p.text for p in inside)).split())
         if text:
-            blocks.append(Block(block.path, block.container, block.weight, text, sum(len(p.text) for p in inside if not p.link), block.tag == "h1"))
+            blocks.append(Block(block.path, block.container, block.around, block.weight, text, sum(len(p.text) for p in inside if not p.link), block.tag == "h1"))
     return blocks
 
 
@@ -237,6 +242,18 @@ def _smoothed(values: list[float], blocks: list[Block]) -> list[float]:
     return out
 
 
+def _common_ancestor(content: list[Block], before: list[Block]) -> tuple[tuple[int, str], ...]:
+    """The containers around all content and the headline before it, if that is no link (to the start page, say).
+
+    A table cell counts only if it has several blocks of content and all of it, as a column of the page.
+    """
+    headline = [b for b in before if b.title and b.unlinked][-1:]
+    common = commonprefix([b.around for b in headline + content])
+    while len(content) == 1 and common and common[-1][1] == "td":
+        common = common[:-1]
+    return common
+
+
 def main_text(html: str | None) -> str:
     """The text of the article of a page, one line per block."""
     blocks = text_blocks(html or "")
@@ -250,8 +267,11 @@ def main_text(html: str | None) -> str:
     marks = _smoothed([totals[b.path][2] / totals[b.path][0] for b in blocks], blocks)
     scores = [length * (1 + mark) * b.weight for length, mark, b in zip(lengths, marks, blocks, strict=True)]
     least = THRESHOLD * max(scores, default=0.0)
-    content = {b.container for b, score in zip(blocks, scores, strict=True) if score >= least and score > 0}
-    return "\n".join(b.text for b in blocks if b.container in content or b.title)
+    content = [k for k, score in enumerate(scores) if score >= least and score > 0]
+    articles = {blocks[k].container for k in content if blocks[k].weight >= LANDMARKS["article"]}
+    others = [k for k in content if blocks[k].container not in articles]
+    common = _common_ancestor([blocks[k] for k in others], blocks[: others[0]]) if others else None
+    return "\n".join(b.text for b in blocks if b.title or b.container in articles or (common is not None and b.around[: len(common)] == common))
 
 
 def add_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

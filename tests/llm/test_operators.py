@@ -213,6 +213,19 @@ def test_articles_are_not_left_out_for_a_name_around_them(around):
     assert pages.main_text(page) == f"{SAID}\n{SAID}"
 
 
+def test_short_parts_of_an_article_stay():
+    """Tables and lists in a container of their own, beside, between and after the long paragraphs."""
+    table = "<div class='facts'><table><tr><td>Cost</td><td>40</td></tr></table></div>"
+    steps = "<div class='steps'><ul><li>Plan</li><li>Build</li></ul></div>"
+    page = "<body><div class='top'>Town news</div><div class='story'><h1>Plan agreed</h1>{}</div><div class='end'>Imprint</div></body>"
+    text = f"<div class='text'>{PROSE}</div>"
+    assert pages.main_text(page.format(text + table + text + steps)) == f"Plan agreed\n{SAID}\nCost\n40\n{SAID}\nPlan\nBuild"
+    cells = f"<table><tr><td>Agreed</td><td><p>{3 * SAID}</p></td></tr><tr><td>Cost</td><td>40</td></tr></table>"
+    assert pages.main_text(page.format(cells)) == f"Plan agreed\nAgreed\n{3 * SAID}\nCost\n40"
+    columns = f"<body><table><tr><td>Start</td><td>{2 * PROSE}<p>More soon</p></td></tr></table></body>"
+    assert pages.main_text(columns) == f"{SAID}\n{SAID}\nMore soon"
+
+
 def test_long_discussions_are_left_out():
     """The readers' comments are made up for the test."""
     talk = "<p>I think, as so often, that this is wrong, and I will say so at length, again and again.</p>" * 9
