@@ -11,6 +11,10 @@ template. The join is exact and compares few blocks with few templates:
 * A block with fewer known pairs than the threshold asks for is skipped (length),
   and so is one that has too few left after its first common pair (position).
 
+Notices of sibling licences differ in a word or two, less than the threshold allows.
+So templates of different labels are aligned, and a block does not have a notice
+if, where it differs from a sibling, the text has only the sibling's pairs.
+
 The text is read once: what goes on is the places of pairs that any template has.
 Templates are a parameter of at most a few hundred lines, so their index is sent to
 all tasks. Words are runs of ASCII letters, digits and all characters beyond ASCII,
@@ -22,6 +26,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from difflib import SequenceMatcher
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +49,7 @@ TEMPLATES = (
     ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "bsd"),
     ("licensed under the GNU General Public License, version", "gpl"),
     ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl"),
+    ("licensed under the GNU Lesser General Public License, version", "lgpl"),
     ("under the terms of the GNU Lesser General Public License", "lgpl"),
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mpl-2.0"),
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
@@ -92,22 +99,41 @@ def _lists(owner: np.ndarray, n: int, **fields: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], list(fields)))
 
 
+def _differences(templates: Sequence[tuple[str, str]]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Where templates differ from siblings with another label: template, its own pairs there, and the sibling's."""
+    lines = [line for line, _ in templates]
+    words, pairs = _of_lines(lines, 1), _of_lines(lines, 2)
+    found = []
+    for a, b in permutations(range(len(lines)), 2):
+        common = len(np.intersect1d(pairs[a], pairs[b]))
+        if templates[a][1] == templates[b][1] or common < CONTAINMENT * min(len(pairs[a]), len(pairs[b])):
+            continue
+        for same, i, i_end, j, j_end in SequenceMatcher(None, words[a].tolist(), words[b].tolist(), autojunk=False).get_opcodes():
+            if same != "equal" and i and j and i_end < len(words[a]) and j_end < len(words[b]):
+                found.append((a, np.setdiff1d(pairs[a][i - 1 : i_end], pairs[b]), np.setdiff1d(pairs[b][j - 1 : j_end], pairs[a])))
+    return found
+
+
 class _Index:
     """Templates as rows of ranked pairs, rarest first, with the length of their prefixes."""
 
-    def __init__(self, pairs: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray):
+    def __init__(self, pairs: list[np.ndarray], differences: list[tuple[int, np.ndarray, np.ndarray]], vocabulary: np.ndarray, counts: np.ndarray):
         self.rank = np.empty(len(vocabulary), np.int64)
         self.rank[np.lexsort((vocabulary, counts))] = np.arange(len(vocabulary))
         self.has = np.zeros((len(pairs), len(vocabulary)), bool)
         for k, own in enumerate(pairs):
             self.has[k, self.rank[np.searchsorted(vocabulary, own)]] = True
+        self.differences = [(k, *(np.isin(np.arange(len(vocabulary)), self.rank[np.searchsorted(vocabulary, p)]) for p in both)) for k, *both in differences]
         self.size = self.has.sum(axis=1)
         self.least = np.array([math.ceil(CONTAINMENT * n) for n in self.size])
         self.position = np.cumsum(self.has, axis=1) - 1
         self.prefix = self.has & (self.position <= (self.size - self.least)[:, None])
 
     def matches(self, block: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Blocks, templates and containments, of distinct pairs sorted by block and rank."""
+        """Blocks, templates and containments, of distinct pairs sorted by block and rank.
+
+        Consecutive numbers are blocks that overlap.
+        """
         runs = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else np.zeros(0, np.int64)
         length = np.diff(np.append(runs, len(block)))
         within = np.arange(len(block)) - np.repeat(runs, length)
@@ -121,7 +147,20 @@ class _Index:
         owner = np.repeat(np.arange(len(candidates)), length[run_of])
         common = np.bincount(owner, self.has[template[owner], rank[members]], len(candidates)).astype(np.int64)
         good = common >= self.least[template]
-        return block[runs[run_of[good]]], template[good], common[good] / self.size[template[good]]
+        place = block[runs[run_of]]
+        good &= ~self._of_siblings(place, template, good, owner, rank[members])
+        return place[good], template[good], common[good] / self.size[template[good]]
+
+    def _of_siblings(self, place: np.ndarray, template: np.ndarray, good: np.ndarray, owner: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Which matches are the notice of a sibling; one that the block cuts off is judged by the next block."""
+        wrong = np.zeros(len(template), bool)
+        for k, own, others in self.differences:
+            of_template = (good & (template == k))[owner]
+            has_own, has_others = (np.bincount(owner[of_template], pairs[rank[of_template]], len(template)) > 0 for pairs in (own, others))
+            lacking = good & (template == k) & ~has_own
+            there = place[lacking & has_others]
+            wrong |= lacking & np.isin(place, np.concatenate([there - 1, there, there + 1]))
+        return wrong
 
     def _before(self, run: np.ndarray, rank: np.ndarray, at: np.ndarray, template: np.ndarray) -> np.ndarray:
         """How many prefix pairs of the template the block has before this one."""
@@ -178,7 +217,7 @@ def find_notices(
     counts = np.zeros(len(vocabulary), np.int64)
     for row in found.select(F.explode("places.what").alias("pair")).groupBy("pair").count().toLocalIterator():  # one row per pair of the templates
         counts[row["pair"]] = row["count"]
-    index = docs.sparkSession.sparkContext.broadcast(_Index(of_templates, vocabulary, counts))
+    index = docs.sparkSession.sparkContext.broadcast(_Index(of_templates, _differences(templates), vocabulary, counts))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = BLOCK_WORDS // 2
@@ -187,7 +226,7 @@ def find_notices(
             flat, n = places.flatten(), len(rows)
             owner = np.repeat(np.arange(n), np.diff(places.offsets.to_numpy()))
             rank, part = index.value.rank[flat.field("what").to_numpy()], flat.field("word").to_numpy() // step
-            blocks = int(part.max(initial=0)) + 1
+            blocks = int(part.max(initial=0)) + 2  # one more than there are, so that blocks of two rows never follow each other
             last = owner * blocks + part
             both = np.concatenate([last, (last - 1)[part > 0]])  # each place is in two blocks
             keys = np.unique(both * len(vocabulary) + np.concatenate([rank, rank[part > 0]]))

@@ -162,6 +162,24 @@ def test_licence_phrases_and_notices(spark, texts):
     assert not found[0].notices
 
 
+def test_notices_of_sibling_licences_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published."
+    commons = "This work is licensed under a Creative Commons Attribution{} International License."
+    notices = {
+        gnu.format(""): {"gpl"},
+        gnu.format("Lesser "): {"lgpl"},
+        gnu.format("") + " " + gnu.format("Lesser "): {"gpl", "lgpl"},
+        "It is licensed under the GNU Lesser General Public License, version 3.": {"lgpl"},
+        commons.format(" 4.0"): {"cc-by"},
+        commons.format(" 3.0"): {"cc-by"},
+        commons.format("-NonCommercial 4.0"): {"cc-by-nc"},
+        commons.format("-ShareAlike 4.0"): {"cc-by-sa"},
+    }
+    cases = [(f"{'word ' * before}{text} The end.", labels) for text, labels in notices.items() for before in range(0, 70, 1 if "Lesser" in text else 23)]
+    found = licences.find_notices(table(spark, {d: text for d, (text, _) in enumerate(cases)})).collect()
+    assert {r.doc_id: {n.label for n in r.notices} for r in found} == {d: labels for d, (_, labels) in enumerate(cases)}
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     rows = [(d, f"group {d // 4}" if d < 400 else f"alone {d}" if d < 900 else "hot") for d in range(1205)]
     placed = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), "text", 10).toPandas()
