@@ -9,7 +9,7 @@ follows the edit distance.
 A fingerprint is a sample of what the walk sees, ``SAMPLES`` places from each
 doubling of the number of steps, so that texts of any length are covered whole.
 Groups of similar texts are found by banding: texts that agree in all places of
-a band are compared with the first text of the band.
+a band are compared, unless they are already in one group.
 
 Null texts count as empty. Equal texts have equal fingerprints. Rows with null or
 repeated ids are rows like others, other columns pass through, an empty table
@@ -31,8 +31,10 @@ from ledgerflow.llm.groups import linked_groups
 from ledgerflow.llm.workspace import Workspace
 
 SAMPLES = 32
-#: Places that make up a band, and how many bands are taken from the last doublings.
-BAND = 8
+#: Places that make up a band: few enough that texts just over the least likeness agree in one.
+BAND = 6
+#: How often the members of a band are compared with one of them before all open pairs are.
+LEADER_ROUNDS = 2
 LIKENESS = 0.6
 _SLICE_BYTES = 1 << 22
 _ENDED = ord(".")
@@ -130,14 +132,36 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint_groups(df: DataFrame, fingerprint_col: str = "fingerprint", least: float = LIKENESS) -> DataFrame:
-    """Groups of similar fingerprints: each distinct ``fingerprint`` that has links, and the ``root`` of its group."""
+    """Groups of similar fingerprints: each distinct ``fingerprint`` that has links, and the ``root`` of its group.
+
+    At first, each band's members are compared with one of them, which joins large
+    groups at little cost. Then all pairs of a band that are still in different groups are.
+    """
     work = Workspace(df.sparkSession, "fingerprints")
     prints = df.select(F.col(fingerprint_col).alias("fingerprint")).where(F.length("fingerprint") >= BAND).distinct()
     prints = work.save(prints.withColumn("id", F.xxhash64("fingerprint")), "prints")
-    starts = F.sequence(F.lit(1), F.length("fingerprint") - BAND + 1, F.lit(BAND))
-    bands = prints.select("id", F.explode(F.transform(starts, lambda k: F.struct(k, F.substr("fingerprint", k, F.lit(BAND))))).alias("band"))
-    first = bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a <> last").select("band", "a")
-    pairs = bands.join(first, "band").where("a <> id").select("a", F.col("id").alias("b")).distinct()
     left, right = (prints.select(F.col("id").alias(k), F.col("fingerprint").alias(f"f{k}")) for k in "ab")
-    links = pairs.join(left, "a").join(right, "b").where(likeness(F.col("fa"), F.col("fb")) >= least)
-    return linked_groups(links).join(prints, F.col("node") == F.col("id")).select("fingerprint", "root")
+    starts = F.sequence(F.lit(1), F.length("fingerprint") - BAND + 1, F.lit(BAND))
+    places = F.transform(starts, lambda k: F.struct(k.alias("at"), F.substr("fingerprint", k, F.lit(BAND)).alias("seen")))
+    bands = prints.select("id", F.explode(F.filter(places, lambda p: p["seen"] != "." * BAND)).alias("band")).select("id", F.xxhash64("band").alias("band"))
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    bands = work.save(bands.join(shared, "band"), "bands")
+
+    links = prints.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    state = bands.withColumn("root", F.col("id"))
+    for step in range(LEADER_ROUNDS + 1):
+        first = F.min(F.struct(F.xxhash64(F.lit(step), "id"), "id", "root"))
+        open_bands = state.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), first.alias("first")).where("low <> high")
+        if step < LEADER_ROUNDS:
+            others = open_bands.select("band", F.col("first.id").alias("other"), F.col("first.root").alias("other_root"))
+            pairs = state.join(others, "band").where("root <> other_root")
+        else:
+            rest = state.join(open_bands.select("band"), "band")
+            pairs = rest.join(rest.select("band", F.col("id").alias("other"), F.col("root").alias("other_root")), "band").where("root < other_root")
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        near = pairs.join(left, "a").join(right, "b").where(likeness(F.col("fa"), F.col("fb")) >= least).select("a", "b")
+        links = links.union(work.save(near, "links"))
+        roots = linked_groups(links).select(F.col("node").alias("id"), "root")
+        if step < LEADER_ROUNDS:
+            state = work.save(bands.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root")), "state")
+    return roots.join(prints, "id").select("fingerprint", "root")

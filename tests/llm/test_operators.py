@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -200,6 +201,32 @@ def test_fingerprints_follow_edits(spark, texts):
     assert near[0] == 1.0 and near[1] > 0.6 and near[2] < 0.3
 
 
+def test_fingerprint_groups_equal_those_of_all_pairs(spark):
+    """Texts with a common opening, some of them edited copies of each other."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdeilnorst", k=draw.randint(2, 9))) for _ in range(900)]
+    opening = " ".join(draw.choices(words, k=12))
+    made = []
+    for _ in range(12):
+        own = draw.choices(words, k=150)
+        for edits in (0, 2, 5, 9):
+            text = own.copy()
+            for k in draw.sample(range(150), edits):
+                text[k] = "changed"
+            made.append(f"{opening} {' '.join(text)}")
+    prints = fingerprints.add_fingerprint(table(spark, dict(enumerate(made)))).select("doc_id", "fingerprint").localCheckpoint()
+    a, b = (prints.select(F.col("doc_id").alias(k), F.col("fingerprint").alias(f"f{k}")) for k in "ab")
+    links = a.join(b, F.col("a") < F.col("b")).where(fingerprints.likeness(F.col("fa"), F.col("fb")) >= fingerprints.LIKENESS).collect()
+    root: dict[int, int] = {}
+    for link in links:
+        one, other = (root.get(d, d) for d in (link.a, link.b))
+        root |= {d: min(one, other) for d in {link.a, link.b, *(d for d, r in root.items() if r in (one, other))}}
+    found: dict[int, set[int]] = {}
+    for r in prints.join(fingerprints.fingerprint_groups(prints), "fingerprint").collect():
+        found.setdefault(r.root, set()).add(r.doc_id)
+    assert links and {d: min(group) for group in found.values() for d in group} == root
+
+
 def test_main_text_of_a_page():
     html = """<html><head><title>T</title><style>p {}</style></head><body><nav><a href="/">Home</a></nav>
     <div class="article"><h1>A &amp; B</h1><p>The first paragraph, which is long enough,
