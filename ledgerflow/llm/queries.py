@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, licences, mixing, pages, quality, repeats, shards, similar, tokenfiles
+from ledgerflow.llm import bpe, licences, mixing, ngrams, pages, quality, repeats, shards, similar, tokenfiles
 from ledgerflow.llm.workspace import Workspace
 
 
@@ -91,3 +91,11 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     tokenfiles.write_token_files(_table(spark, base_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
     digests = [F.expr("octet_length(token_ids) div 4").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")]
     return tokenfiles.read_token_files(spark, path).select("doc_id", "start", *digests)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of each document under a model of four fifths of the documents."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    scored = ngrams.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
