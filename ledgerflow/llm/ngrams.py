@@ -35,12 +35,13 @@ ORDER = 3
 #: One in so many learning texts serves to learn the weights.
 WEIGHT_SHARE = 10
 #: N-grams that one range of hashes may hold.
-RANGE_TOKENS = 2_000_000
+RANGE_TOKENS = 1_000_000
 BUCKETS = 64
 #: Learning of the weights stops when a round gains less than this per token, in natural logarithms.
 LEAST_GAIN = 1e-4
 MOST_ROUNDS = 50
-_SLICE_BYTES = 1 << 22
+#: Bits of the hash of several tokens beyond those that number all tokens: one in a million shares its hash with another.
+SPARE_BITS = 20
 SCORED, COUNTED, WEIGHED = range(3)
 _END = np.uint64(0x51ED270B9F0C4A85)
 _FACTORS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)
@@ -49,14 +50,14 @@ _FACTORS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)
 def pack(values: np.ndarray) -> bytes:
     """Integers or floats as compressed bytes, those of equal weight together."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
-    return pa.compress(planes.tobytes(), codec="lz4", asbytes=True) if len(values) else b""
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True) if len(values) else b""
 
 
 def unpack(packed: bytes, length: int, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     if not length:
         return np.zeros(0, kind)
-    planes = np.frombuffer(pa.decompress(packed, decompressed_size=length * width, codec="lz4", asbytes=True), np.uint8)
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=length * width, codec="zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(planes.reshape(width, length).T).view(kind).ravel()
 
 
@@ -67,14 +68,18 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(words, first[1:], _END), first + np.arange(len(first))
 
 
-def distinct_grams(tokens: np.ndarray, first: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length up to ``order``: sorted distinct n-grams, where they end, and which of them ends there."""
+def distinct_grams(tokens: np.ndarray, first: np.ndarray, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: sorted distinct n-grams, where they end, and which of them ends there.
+
+    Single tokens have hashes of 64 bits, longer n-grams of ``bits``, the others being 0.
+    """
     age = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
     sums = np.zeros(len(tokens), np.uint64)
     for k in range(order):
         sums[k:] += tokens[: len(tokens) - k] * _FACTORS[k]
         at = np.flatnonzero(age >= k)
-        grams, which = np.unique(mix(sums[at] + np.uint64(k)), return_inverse=True)
+        used = np.uint64((1 << 64) - (1 << (64 - bits if k else 0)))
+        grams, which = np.unique(mix(sums[at] + np.uint64(k)) & used, return_inverse=True)
         yield grams, at, which
 
 
@@ -85,7 +90,7 @@ def _slices(docs: DataFrame, id_type: str) -> DataFrame:
         for batch in batches:
             use = batch.column("use").to_numpy()
             for part in np.unique(use):
-                for rows, data, offsets in text_slices([batch.filter(pa.array(use == part))], "text", _SLICE_BYTES):
+                for rows, data, offsets in text_slices([batch.filter(pa.array(use == part))], "text"):
                     tokens = len(tokens_of(data, offsets)[0])
                     ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("id"))
                     text = pa.compress(data.tobytes(), codec="zstd", asbytes=True) if len(data) else b""
@@ -96,15 +101,15 @@ def _slices(docs: DataFrame, id_type: str) -> DataFrame:
     return cuts.withColumn("slice", F.monotonically_increasing_id())
 
 
-def _grams_of(ends: bytes, text: bytes, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+def _grams_of(ends: bytes, text: bytes, order: int, bits: int) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
     offsets = np.frombuffer(ends, np.int64)
     size = int(offsets[-1])
     data = np.frombuffer(pa.decompress(text, decompressed_size=size, codec="zstd", asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
     tokens, first = tokens_of(data, offsets)
-    return first, list(distinct_grams(tokens, first, order))
+    return first, distinct_grams(tokens, first, order, bits)
 
 
-def _counts(slices: DataFrame, order: int, ranges: int) -> DataFrame:
+def _counts(slices: DataFrame, order: int, bits: int, ranges: int) -> DataFrame:
     """How often the n-grams of each slice occur in the texts to learn from, in their sorted order.
 
     ``learned`` has the counts in all of these texts; ``kept`` leaves out those that serve
@@ -115,7 +120,7 @@ def _counts(slices: DataFrame, order: int, ranges: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 found = []
-                for length, (grams, _, which) in enumerate(_grams_of(row["ends"], row["text"], order)[1], 1):
+                for length, (grams, _, which) in enumerate(_grams_of(row["ends"], row["text"], order, bits)[1], 1):
                     times = np.bincount(which, minlength=len(grams)).astype(np.uint32)
                     part = ((grams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
                     cuts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1), append=part[-1:] + np.uint64(1)))
@@ -231,14 +236,16 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     tokens = {r.use: r.tokens for r in slices.groupBy("use").agg(F.sum("tokens").alias("tokens")).collect()}
     kept_tokens = tokens.get(COUNTED, 0)
     learned_tokens = kept_tokens + tokens.get(WEIGHED, 0)
-    counts = work.save(_counts(slices, order, -(-sum(tokens.values()) // RANGE_TOKENS)), "counts")
+    all_tokens = sum(tokens.values())
+    bits = min(64, all_tokens.bit_length() + SPARE_BITS)
+    counts = work.save(_counts(slices, order, bits, -(-all_tokens // RANGE_TOKENS)), "counts")
     words = counts.where("length = 1").agg(F.sum("types")).first()[0] or 0
     even = 1 / (words + 1)
 
     def sample(_: tuple, cut: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = cut.to_pylist()
-        first, grams = _grams_of(row["ends"], row["text"], order)
-        ratios, buckets, _ = _estimates(answers, "kept", grams, int(first[-1]), kept_tokens)
+        first, grams = _grams_of(row["ends"], row["text"], order, bits)
+        ratios, buckets, _ = _estimates(answers, "kept", list(grams), int(first[-1]), kept_tokens)
         return pa.table([[int(first[-1])], [pack(ratios.astype(np.float32).ravel())], [pack(buckets.ravel())]], ["size", "ratios", "buckets"]).cast(sampled)
 
     sampled = pa.schema([("size", pa.int32()), ("ratios", pa.binary()), ("buckets", pa.binary())])
@@ -248,8 +255,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def score(_: tuple, cut: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = cut.select(["ends", "text"]).to_pylist()
-        first, grams = _grams_of(row["ends"], row["text"], order)
-        ratios, buckets, own = _estimates(answers, "learned", grams, int(first[-1]), learned_tokens)
+        first, grams = _grams_of(row["ends"], row["text"], order, bits)
+        ratios, buckets, own = _estimates(answers, "learned", list(grams), int(first[-1]), learned_tokens)
         chance = np.log10(mixture(ratios, buckets, weights, even).sum(axis=0))
         base = np.log10((own + 0.5) / (learned_tokens + 0.5 * (words + 1)))
         per_text = [np.add.reduceat(v, first[:-1]) for v in ((own > 0).astype(np.int64), base, chance)]
