@@ -11,9 +11,9 @@ matter for the groups and never compares all pairs:
   is skipped when its position in its own set leaves too few shingles for
   any set size in the list.
 * A set's answers follow from those of a similar set: each list is compared
-  with a leader first, sets that it links form one class, and afterwards only
-  pairs of different classes are compared. A mass of near copies thus costs
-  one comparison per copy and not one per pair.
+  with one leader first, then with ever more, sets that these link form one class, and
+  only pairs of different classes are compared, until the rest of each list is of one
+  class. A mass of near copies thus costs one comparison per copy and not one per pair.
 
 Equal sets are one entry of the join from the start, so exact copies cost
 nothing but their own row. The frequent shingles are those in at least one of
@@ -30,7 +30,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +37,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import LOWER, NOT_SPACE, SpanHasher, mix, ranges, text_slices, word_bounds
-from ledgerflow.llm.groups import linked_groups
+from ledgerflow.llm.groups import groups_within_lists
 from ledgerflow.llm.workspace import Workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
 FREQUENT = 3000
-#: Rounds of comparing each list with one leader before the remaining pairs are listed.
-LEADER_ROUNDS = 2
+PLACE_BITS = 22
 _LATE = np.uint64(1 << 63)
 #: Odd numbers that tell the places of the words in a shingle apart.
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -86,19 +84,25 @@ def _set_ids(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles in at least one of ``FREQUENT`` documents.
+    """Shingles in about one of ``FREQUENT`` documents or more; the order of the join needs no exact count.
 
-    A shingle that is so frequent in all is so in at least one batch; batches
-    report only such, and the sum of the reports is a lower bound of the count.
+    A shingle that is so frequent in all is so in at least one task. Tasks count in a table of fixed
+    size, where shingles may share a place, and report a shingle from when its place is frequent enough.
     """
     none = np.zeros(0, np.uint64)
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [shingle_sets(data, offsets, none)[0] for _, data, offsets in text_slices([batch], "text")]
-            keys, counts = np.unique(np.concatenate([none, *keys]), return_counts=True)
-            often = (counts >= max(2, len(batch) / FREQUENT)) & (counts > 2)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+        seen, documents = np.zeros(1 << PLACE_BITS, np.uint32), 0
+        for rows, data, offsets in text_slices(batches, "text"):
+            documents += len(rows)
+            keys, counts = np.unique(shingle_sets(data, offsets, none)[0], return_counts=True)
+            place = (keys & np.uint64(len(seen) - 1)).astype(np.int64)
+            least = max(3, documents / FREQUENT)
+            before = seen[place]
+            seen[place] = now = before + counts.astype(np.uint32)
+            counts = np.where(before < least, now, counts)  # what has not been reported yet
+            often = now >= least
+            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "n"])
 
     least = texts.count() / FREQUENT
     found = texts.mapInArrow(report, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -271,34 +275,10 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     chosen = texts.groupBy("print").agg(F.first("text").alias("text")).join(one_each, "print")
     sets = work.save(chosen.select("id", "text").mapInArrow(pack, "id long, shingles binary, sketch binary"), "sets")
 
-    links: list[DataFrame] = []
-    state = lists.withColumn("class", F.col("id"))
-    classes_of = lists.select("id", F.col("id").alias("root")).limit(0)
-    t = SIMILARITY
-    for step in range(LEADER_ROUNDS + 1):
-        open_lists = state.groupBy("list").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct(F.xxhash64(F.lit(step), "class", "id"), "id", "size", "class")).alias("leader"))
-        open_lists = open_lists.where("low <> high").select("list", "leader")
-        if step < LEADER_ROUNDS:
-            met = state.join(open_lists, "list").where(F.col("class") != F.col("leader.class"))
-            other, size, other_size = F.col("leader.id"), F.col("size"), F.col("leader.size")
-        else:
-            rest = work.save(state.join(open_lists.select("list"), "list"), "rest")
-            classes = rest.select("list", "class").distinct()
-            across = classes.join(classes.withColumnRenamed("class", "class2"), "list").where(F.col("class") < F.col("class2"))
-            second = rest.select("list", F.col("class").alias("class2"), F.col("id").alias("id2"), F.col("size").alias("size2"))
-            met = rest.join(across, ["list", "class"]).join(second, ["list", "class2"])
-            other, size, other_size = F.col("id2"), F.col("size"), F.col("size2")
-        near = F.least(size, other_size) * t.denominator >= F.greatest(size, other_size) * t.numerator
-        pairs = met.where(near).select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
-        pairs = work.save(pairs, "pairs")
-        if pairs.isEmpty():  # every list is of one class
-            break
-        links.append(work.save(_verified(pairs, sets, work), "links"))
-        classes_of = linked_groups(reduce(DataFrame.union, links)).select(F.col("node").alias("id"), "root")
-        work.drop("pairs", "likely")
-        if step < LEADER_ROUNDS:
-            state = work.save(lists.join(classes_of, "id", "left").select("list", "id", "size", F.coalesce("root", "id").alias("class")), f"state{step}")
-    work.drop("sets", "rest", "links", *[f"state{k}" for k in range(LEADER_ROUNDS)])
+    size, other = F.col("size") * SIMILARITY.denominator, F.col("other_size") * SIMILARITY.denominator
+    near = (size >= F.col("other_size") * SIMILARITY.numerator) & (other >= F.col("size") * SIMILARITY.numerator)
+    classes_of = groups_within_lists(lists, lambda pairs: _verified(pairs, sets, work), near).withColumnRenamed("node", "id")
+    work.drop("sets", "likely")
 
     grouped = work.save(members.join(classes_of, "id", "left").select("doc", "size", F.coalesce("root", "id").alias("root")), "grouped")
     work.drop("lists", "members")
