@@ -26,17 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.arrays import mix, text_slices
-from ledgerflow.llm.groups import linked_groups
+from ledgerflow.llm.arrays import mix, ranges, text_slices
+from ledgerflow.llm.groups import groups_within_lists
 from ledgerflow.llm.workspace import Workspace
 
 SAMPLES = 32
 #: Places that make up a band: few enough that texts just over the least likeness agree in one.
 BAND = 6
-#: How often the members of a band are compared with one of them before all open pairs are.
-LEADER_ROUNDS = 2
 LIKENESS = 0.6
 _SLICE_BYTES = 1 << 22
+_PAIRS = 2000
 _ENDED = ord(".")
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -110,58 +109,63 @@ def add_fingerprint(df: DataFrame, text_col: str = "text", new_col: str = "finge
     return found.select(*[F.col(f"row.c{k}").alias(c) for k, c in enumerate(others)], F.col("text").alias(new_col))
 
 
-def likeness(a: Column, b: Column) -> Column:
+def compare(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """How alike the fingerprints of two columns are, row by row; see ``likeness``."""
+
+    def places(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        column = column.cast(pa.large_binary()).fill_null(b"")
+        ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+        return np.frombuffer((column.buffers()[2] or b"") or b".", np.uint8), ends[:-1], np.diff(ends)
+
+    sides = [places(a), places(b)]
+    lengths = np.maximum(sides[0][2], sides[1][2])
+    pair, k = np.repeat(np.arange(len(lengths)), lengths), ranges(np.zeros(len(lengths), np.int64), lengths)
+    x, y = (np.where(k < own[pair], seen[np.minimum(start[pair] + k, len(seen) - 1)], _ENDED) for seen, start, own in sides)
+    single = (1 << SAMPLES.bit_length() - 1) - 1  # places that stand for one step each
+    weights = np.exp2(np.maximum(np.arange(lengths.max(initial=0)) - single, -1) // SAMPLES).clip(min=1.0)[k]
+    weights[(x == _ENDED) & (y == _ENDED)] = 0
+    same, total = (np.bincount(pair, weights=w, minlength=len(lengths)) for w in (np.where(x == y, weights, 0), weights))
+    return np.divide(same, total, out=np.ones(len(lengths)), where=total > 0)
+
+
+@F.arrow_udf(T.DoubleType())
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """How alike two fingerprints are, from 0 to 1: the share of steps at which the walks see the same.
 
     Every place stands for the steps around it, so places of later doublings weigh more.
     """
-    longer, length = F.greatest(F.length(a), F.length(b)), F.greatest(F.length(a), F.length(b))
-    small = SAMPLES.bit_length() - 1  # doublings of which every step is a place
-    covered = (1 << small) - 1
-    a, b = (F.rpad(x, longer, ".") for x in (a, b))
+    return pa.array(np.concatenate([np.zeros(0), *(compare(a[k : k + _PAIRS], b[k : k + _PAIRS]) for k in range(0, len(a), _PAIRS))]))
+
+
+def bands(fingerprint: Column) -> Column:
+    """The bands of a fingerprint: where each starts, and what is seen there.
+
+    Bands of short fingerprints are narrower, so that few edits leave one of them alike. Each
+    fingerprint has bands of two widths, which those of a similar length share.
+    """
+    length, ended = F.length(fingerprint), F.lit("." * BAND)
 
-    def weigh(total: Column, k: Column) -> Column:
-        x, y = F.substr(a, k, F.lit(1)), F.substr(b, k, F.lit(1))
-        weight = F.when(k <= covered, 1.0).otherwise(F.pow(F.lit(2.0), F.floor((k - covered - 1) / SAMPLES)))
-        weight = F.when((x == ".") & (y == "."), 0.0).otherwise(weight)
-        return F.struct((total["same"] + F.when(x == y, weight).otherwise(0.0)).alias("same"), (total["all"] + weight).alias("all"))
+    def cut(width: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(length - width + 1, F.lit(1)), width)
+        return F.transform(starts, lambda k: F.struct(width.alias("width"), k.alias("at"), F.substr(fingerprint, k, width).alias("seen")))
 
-    start = F.struct(F.lit(0.0).alias("same"), F.lit(0.0).alias("all"))
-    places = F.sequence(F.lit(1), F.greatest(length, F.lit(1)))
-    return F.when(length == 0, 1.0).otherwise(F.aggregate(places, start, weigh, lambda t: t["same"] / t["all"]))
+    narrow = F.least(F.greatest(F.floor(length / 4).cast("int"), F.lit(1)), F.lit(BAND))
+    widths = F.array_distinct(F.array(narrow, F.least(narrow + 1, F.lit(BAND))))
+    return F.filter(F.flatten(F.transform(widths, cut)), lambda b: ~F.startswith(ended, b["seen"]))
 
 
 def fingerprint_groups(df: DataFrame, fingerprint_col: str = "fingerprint", least: float = LIKENESS) -> DataFrame:
     """Groups of similar fingerprints: each distinct ``fingerprint`` that has links, and the ``root`` of its group.
 
-    At first, each band's members are compared with one of them, which joins large
-    groups at little cost. Then all pairs of a band that are still in different groups are.
+    Fingerprints that agree in a band are compared, unless they are in one group already.
     """
     work = Workspace(df.sparkSession, "fingerprints")
-    prints = df.select(F.col(fingerprint_col).alias("fingerprint")).where(F.length("fingerprint") >= BAND).distinct()
+    prints = df.select(F.col(fingerprint_col).alias("fingerprint")).where(F.length("fingerprint") > 0).distinct()
     prints = work.save(prints.withColumn("id", F.xxhash64("fingerprint")), "prints")
     left, right = (prints.select(F.col("id").alias(k), F.col("fingerprint").alias(f"f{k}")) for k in "ab")
-    starts = F.sequence(F.lit(1), F.length("fingerprint") - BAND + 1, F.lit(BAND))
-    places = F.transform(starts, lambda k: F.struct(k.alias("at"), F.substr("fingerprint", k, F.lit(BAND)).alias("seen")))
-    bands = prints.select("id", F.explode(F.filter(places, lambda p: p["seen"] != "." * BAND)).alias("band")).select("id", F.xxhash64("band").alias("band"))
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
-    bands = work.save(bands.join(shared, "band"), "bands")
-
-    links = prints.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    state = bands.withColumn("root", F.col("id"))
-    for step in range(LEADER_ROUNDS + 1):
-        first = F.min(F.struct(F.xxhash64(F.lit(step), "id"), "id", "root"))
-        open_bands = state.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), first.alias("first")).where("low <> high")
-        if step < LEADER_ROUNDS:
-            others = open_bands.select("band", F.col("first.id").alias("other"), F.col("first.root").alias("other_root"))
-            pairs = state.join(others, "band").where("root <> other_root")
-        else:
-            rest = state.join(open_bands.select("band"), "band")
-            pairs = rest.join(rest.select("band", F.col("id").alias("other"), F.col("root").alias("other_root")), "band").where("root < other_root")
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        near = pairs.join(left, "a").join(right, "b").where(likeness(F.col("fa"), F.col("fb")) >= least).select("a", "b")
-        links = links.union(work.save(near, "links"))
-        roots = linked_groups(links).select(F.col("node").alias("id"), "root")
-        if step < LEADER_ROUNDS:
-            state = work.save(bands.join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root")), "state")
-    return roots.join(prints, "id").select("fingerprint", "root")
+    banded = prints.select("id", F.explode(bands(F.col("fingerprint"))).alias("band")).select("id", F.xxhash64("band").alias("list"))
+    shared = banded.groupBy("list").count().where("count > 1").select("list")
+    lists = work.save(banded.join(shared, "list"), "lists")
+    alike = likeness(F.col("fa"), F.col("fb")) >= least
+    roots = groups_within_lists(lists, lambda pairs: pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"))
+    return prints.join(roots.withColumnRenamed("node", "id"), "id").select("fingerprint", "root")
