@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerflow.llm import bpe, fingerprints, licences, mixing, pages, quality, repeats, shards, similar, suffixes, tokenfiles
+from ledgerflow.llm import bpe, fingerprints, groups, licences, mixing, pages, quality, repeats, shards, similar, suffixes, tokenfiles
 from tests.llm import plain
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -114,6 +114,24 @@ def test_chain_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in similar.shingle_groups(table(spark, chain)).collect()} == {0}
 
 
+def test_leaders_of_unlike_size_hide_no_link(spark):
+    """One shingle in four sets of 3, 4, 100 and 130: only the first two are similar, whichever is compared first."""
+    sets = [["a b c d e f g"], ["a b c d e f g h"], ["a b c d e", *(f"x{k}" for k in range(99))], ["a b c d e", *(f"y{k}" for k in range(129))]]
+    rows = table(spark, {k: " ".join(words) for k, words in enumerate(sets)}).repartition(4, "doc_id")
+    assert {r.doc_id: r.component_id for r in similar.shingle_groups(rows).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
+def test_groups_within_lists_equal_those_of_all_pairs(spark):
+    """Members 0 to 79 are linked when they differ by 40; sizes too far apart are never compared."""
+    rows = [(k % 3, i, i % 7 + 10) for k in range(2) for i in range(80)] + [(5, i, i % 7 + 10) for i in range(0, 80, 20)]
+    lists = spark.createDataFrame(rows, "list long, id long, size long")
+    linked = lambda pairs: pairs.where("b - a = 40")
+    found = {r.node: r.root for r in groups.groups_within_lists(lists, linked).collect()}
+    assert sorted(found) == list(range(80)) and all(found[k] == found[k + 40] for k in range(40)) and len(set(found.values())) == 40
+    alike = groups.groups_within_lists(lists, linked, F.abs(F.col("size") - F.col("other_size")) < 5).count()
+    assert alike == 2 * sum(abs(k % 7 - (k + 40) % 7) < 5 for k in range(40))
+
+
 def test_mixture_keeps_every_document_and_flattens_the_sources(spark):
     rows = [(d, "word " * (1 + d % 7), "en", "large" if d % 10 else "small", 0) for d in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, COLUMNS)).toPandas()
@@ -123,6 +141,8 @@ def test_mixture_keeps_every_document_and_flattens_the_sources(spark):
     once = mixed[mixed.mix_pass == 1].groupby("source").mix_tokens.sum()
     assert tokens["large"] == once["large"]
     assert 1.8 < tokens["small"] / once["small"] <= mixing.MOST_PASSES + 0.01
+    last = mixed[mixed.mix_pass == 2].mix_tokens
+    assert len(last) and tokens["small"] - last.max() < mixing.MOST_PASSES * once["small"] <= tokens["small"], "the budget ends inside the last document"
     for _, block in mixed.groupby("mix_block"):
         assert sorted(block.mix_position) == list(range(len(block)))
 
@@ -214,7 +234,7 @@ def test_fingerprint_groups_equal_those_of_all_pairs(spark):
             for k in draw.sample(range(150), edits):
                 text[k] = "changed"
             made.append(f"{opening} {' '.join(text)}")
-    prints = fingerprints.add_fingerprint(table(spark, dict(enumerate(made)))).select("doc_id", "fingerprint").localCheckpoint()
+    prints = fingerprints.add_fingerprint(table(spark, dict(enumerate(made)))).select("doc_id", "fingerprint").cache()
     a, b = (prints.select(F.col("doc_id").alias(k), F.col("fingerprint").alias(f"f{k}")) for k in "ab")
     links = a.join(b, F.col("a") < F.col("b")).where(fingerprints.likeness(F.col("fa"), F.col("fb")) >= fingerprints.LIKENESS).collect()
     root: dict[int, int] = {}
