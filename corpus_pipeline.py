@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     """Repeat the documents of small sources and put all in the order of the mixture."""
     mixed = mixing.mix_sources(docs)
     added = mixed.columns[len(docs.columns) :]
-    return mixed.repartitionByRange("mix_block").sortWithinPartitions("mix_block", "mix_position").drop(*added)
+    return mixed.drop(*added)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
