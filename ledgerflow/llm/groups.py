@@ -12,7 +12,7 @@ from ledgerflow.llm.workspace import Workspace
 
 
 #: How many times more members of a list are compared with all others in each round.
-GROWTH = 8
+GROWTH = 64
 
 
 def _rank(column: str):

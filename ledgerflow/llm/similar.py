@@ -42,7 +42,7 @@ from ledgerflow.llm.workspace import Workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
-FREQUENT = 3000
+FREQUENT = 30_000
 PLACE_BITS = 22
 _LATE = np.uint64(1 << 63)
 #: Odd numbers that tell the places of the words in a shingle apart.
