@@ -33,6 +33,7 @@ from ledgerflow.llm.workspace import Workspace
 SAMPLES = 32
 #: Places that make up a band: few enough that texts just over the least likeness agree in one.
 BAND = 6
+DOUBLINGS = 3
 LIKENESS = 0.6
 _SLICE_BYTES = 1 << 22
 _PAIRS = 2000
@@ -140,13 +141,15 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
 def bands(fingerprint: Column) -> Column:
     """The bands of a fingerprint: where each starts, and what is seen there.
 
-    Bands of short fingerprints are narrower, so that few edits leave one of them alike. Each
-    fingerprint has bands of two widths, which those of a similar length share.
+    Only the last ``DOUBLINGS`` count, which hold nearly all steps of the walk; what comes before is the
+    same in all texts with a common opening. Bands of short fingerprints are narrower, so that few
+    edits leave one of them alike. Each fingerprint has bands of two widths, which those of a similar length share.
     """
     length, ended = F.length(fingerprint), F.lit("." * BAND)
 
     def cut(width: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(length - width + 1, F.lit(1)), width)
+        first = F.greatest(F.lit(0), F.floor((length - DOUBLINGS * SAMPLES) / width).cast("int")) * width + 1
+        starts = F.sequence(first, F.greatest(length - width + 1, first), width)
         return F.transform(starts, lambda k: F.struct(width.alias("width"), k.alias("at"), F.substr(fingerprint, k, width).alias("seen")))
 
     narrow = F.least(F.greatest(F.floor(length / 4).cast("int"), F.lit(1)), F.lit(BAND))
@@ -163,9 +166,11 @@ def fingerprint_groups(df: DataFrame, fingerprint_col: str = "fingerprint", leas
     prints = df.select(F.col(fingerprint_col).alias("fingerprint")).where(F.length("fingerprint") > 0).distinct()
     prints = work.save(prints.withColumn("id", F.xxhash64("fingerprint")), "prints")
     left, right = (prints.select(F.col("id").alias(k), F.col("fingerprint").alias(f"f{k}")) for k in "ab")
-    banded = prints.select("id", F.explode(bands(F.col("fingerprint"))).alias("band")).select("id", F.xxhash64("band").alias("list"))
+    steps = F.pow(F.lit(2.0), F.length(F.rtrim("fingerprint", F.lit("."))) / SAMPLES)  # texts of very unlike length are not alike
+    banded = prints.select("id", steps.alias("steps"), F.explode(bands(F.col("fingerprint"))).alias("band")).select("id", "steps", F.xxhash64("band").alias("list"))
     shared = banded.groupBy("list").count().where("count > 1").select("list")
     lists = work.save(banded.join(shared, "list"), "lists")
     alike = likeness(F.col("fa"), F.col("fb")) >= least
-    roots = groups_within_lists(lists, lambda pairs: pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"))
+    possible = F.least("steps", "other_steps") >= F.greatest("steps", "other_steps") * least / 2
+    roots = groups_within_lists(lists, lambda pairs: pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), possible)
     return prints.join(roots.withColumnRenamed("node", "id"), "id").select("fingerprint", "root")
