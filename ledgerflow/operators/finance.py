@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_AS_OF, default_run_ts
@@ -257,3 +257,20 @@ def loan_ageing(
             "updated_at",
         )
     )
+
+
+def kpi_changes(kpi_history: DataFrame) -> DataFrame:
+    """Each measure of the monthly reports with its value one calendar month earlier and the change.
+
+    A month that the history lacks leaves its successor without a previous value.
+    """
+    measures = [c for c in kpi_history.columns if c not in ("report_month", "refreshed_at")]
+    numbers = kpi_history.select(F.col("report_month").cast("date").alias("report_month"), *[F.col(c).cast("double").alias(c) for c in measures])
+    values = numbers.unpivot("report_month", measures, "measure", "value")
+    months = Window.partitionBy("measure").orderBy("report_month")
+    follows = F.lag("report_month").over(months) == F.add_months("report_month", -1)
+    paired = values.withColumn("previous_value", F.when(follows, F.lag("value").over(months)))
+    change = F.col("value") - F.col("previous_value")
+    ratio = F.when(F.col("previous_value") != 0, change / F.abs("previous_value"))
+    figures = {"value": F.col("value"), "previous_value": F.col("previous_value"), "change": change, "change_ratio": ratio}
+    return paired.select("report_month", "measure", *[F.round(v, 6).alias(c) for c, v in figures.items()])

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import RunParams
 from ledgerflow.functions.masking import mask_columns, surrogate_key
-from ledgerflow.operators import anomaly, approx, behaviour, customer, engagement, finance, history, quality, risk
+from ledgerflow.operators import anomaly, approx, behaviour, cases, customer, dashboard, engagement, finance, history, links, quality, revisions, risk
 from ledgerflow.operators.fact import FACT_PARTITIONS
+from ledgerflow.operators.staging import clean_transactions
 from ledgerflow.plans import history as history_plans
 from ledgerflow.plans import backfill, loads, refresh
 from ledgerflow.plans.marts import MartBuilder
@@ -190,7 +191,7 @@ def customer_base_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return finance.customer_base_metrics(_marts(spark, base_dir).dim_customers)
 
 
-LOAN_AGEING_VIEW = "loan_analytics_with_macros"
+LOAN_AGEING_VIEW = "loan_ageing"
 
 
 def loan_ageing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -553,3 +554,38 @@ def transaction_anomaly_detection(spark: SparkSession, base_dir: str) -> DataFra
     """Transactions unusual for their account or customer, with their signals."""
     m = _marts(spark, base_dir)
     return anomaly.transaction_anomalies(m.stg_transactions, m.stg_accounts, m.stg_fraud_alerts)
+
+
+def kpi_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each finance KPI of the rebuilt months beside its value of the month before."""
+    dates = backfill.month_ends(BACKFILL_FIRST, BACKFILL_LAST)
+    return finance.kpi_changes(backfill.backfill_kpis(RawSources(spark, base_dir), TableStore.for_run(spark, "backfill"), dates))
+
+
+def reported_flow_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly flows as they were known at each later month-end."""
+    raw = RawSources(spark, base_dir).transactions
+    return revisions.reported_flow_revisions(clean_transactions(raw), raw)
+
+
+# -- investigations and dashboards ------------------------------------------------
+def linked_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of customers that share contact details, directly or through others."""
+    return links.linked_customers(_marts(spark, base_dir).stg_customers, TableStore.for_run(spark, "links"))
+
+
+def fraud_case_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One prioritised case file per open fraud alert."""
+    m = MartBuilder(RawSources(spark, base_dir), store=TableStore.for_run(spark, "cases"))
+    return cases.fraud_case_files(m.stg_fraud_alerts, m.stg_transactions, m.customer_risk_profile, m.stg_kyc_aml)
+
+
+def customer_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value, engagement, risk and opportunities of active customers by segment and generation."""
+    m = MartBuilder(RawSources(spark, base_dir), store=TableStore.for_run(spark, "dashboard"))
+    return dashboard.customer_dashboard(m.dim_customers, m.customer_analytics, m.customer_risk_profile)
+
+
+def daily_account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-of-day balance of every account on every day up to the reporting date."""
+    return history.daily_balances(_account_history(spark, base_dir), RunParams().as_of)
