@@ -234,6 +234,22 @@ def mart_tests() -> list[DataTest]:
     ]
 
 
+def positive_balances_rule(severity: str = "error") -> DataTest:
+    """Active accounts hold no negative balance."""
+    build = lambda t: check_positive_balances(t["stg_accounts"])
+    return DataTest("assert_positive_balances", "stg_accounts", "balance", "business_rule", build, severity)
+
+
+def balance_reconciliation_rule(severity: str = "error") -> DataTest:
+    """Balances agree with the account's transactions."""
+    build = lambda t: check_balance_reconciliation(t["stg_transactions"], t["stg_accounts"])
+    return DataTest("assert_balance_reconciliation", "stg_accounts", "balance", "business_rule", build, severity)
+
+
+def business_rules() -> list[DataTest]:
+    return [positive_balances_rule(), balance_reconciliation_rule()]
+
+
 FAILURES_TABLE = "test_failures"
 _CATALOGUE = StructType(
     [

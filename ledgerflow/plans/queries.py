@@ -443,17 +443,22 @@ def mart_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary.select("test_name", F.col("table_name").alias("model_name"), "kind", "failures", "status")
 
 
-def check_positive_balances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Active accounts with a negative balance, stored as the rule's failures."""
-    violations = quality.check_positive_balances(_marts(spark, base_dir).stg_accounts)
-    return TableStore.for_run(spark, "tests").replace("test_failures/assert_positive_balances", violations)
+def _rule_violations(spark: SparkSession, rule: quality.DataTest, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run one business rule as a test: store its violating rows and its result, return the rows."""
+    store = TableStore.for_run(spark, "tests")
+    store.replace("test_results", quality.run_tests(spark, [rule], tables, store))
+    return rule.build(tables)
+
+
+def check_positive_balances(spark: SparkSession, base_dir: str, severity: str = "error") -> DataFrame:
+    """Active accounts with a negative balance; the test's result is stored with the given severity."""
+    return _rule_violations(spark, quality.positive_balances_rule(severity), {"stg_accounts": _marts(spark, base_dir).stg_accounts})
 
 
-def check_balance_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accounts whose balance is off their ledger by more than 100, stored."""
+def check_balance_reconciliation(spark: SparkSession, base_dir: str, severity: str = "error") -> DataFrame:
+    """Accounts whose balance is off their ledger by more than 100; the test's result is stored with the given severity."""
     m = _marts(spark, base_dir)
-    violations = quality.check_balance_reconciliation(m.stg_transactions, m.stg_accounts)
-    return TableStore.for_run(spark, "tests").replace("test_failures/assert_balance_reconciliation", violations)
+    return _rule_violations(spark, quality.balance_reconciliation_rule(severity), {"stg_accounts": m.stg_accounts, "stg_transactions": m.stg_transactions})
 
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -514,8 +519,13 @@ def masked_customer_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gated_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One nightly run of the whole pipeline; returns the run log."""
-    return refresh.gated_refresh(spark, RawSources(spark, base_dir), TableStore.for_run(spark, "nightly"))
+    """The nightly run with the declared severities, and one that lets all known issues through."""
+    runs = {"DECLARED": {}, "KNOWN_ISSUES": {t.name: "warn" for t in refresh.all_tests()}}
+    reports = [
+        refresh.gated_refresh(spark, RawSources(spark, base_dir), TableStore.for_run(spark, "nightly"), severity=severity).select(F.lit(run).alias("run"), "*")
+        for run, severity in runs.items()
+    ]
+    return reports[0].unionByName(reports[1])
 
 
 # -- backfill, approximate and anomaly reports ------------------------------------

@@ -6,6 +6,8 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from ledgerflow.plans.refresh import gated_refresh
 from ledgerflow.sources.raw import load_csv
 from ledgerflow.sources.schemas import ACCOUNT_EXTRACTS, ACCOUNTS, CUSTOMER_EXTRACTS
@@ -24,22 +26,26 @@ def with_extracts(spark, seeds):
     )
 
 
+def report(spark, seeds, store=None, **options):
+    rows = gated_refresh(spark, with_extracts(spark, seeds), store or TableStore.for_run(spark, "test-refresh"), **options).collect()
+    return {r.layer: tuple(r)[1:] for r in rows}
+
+
 def test_failing_gate_stops_later_layers(spark, seeds):
-    log = gated_refresh(spark, with_extracts(spark, seeds), TableStore.for_run(spark, "test-refresh")).collect()
-    status = {(r.layer, r.step): r.status for r in log}
-    assert status[("sources", "unique_customers_customer_id")] == "pass"
-    assert status[("core", "assert_balance_reconciliation")] == "error"
-    assert {r.layer for r in log if r.status == "skipped"} == {"finance", "risk", "customer"}
+    layers = report(spark, seeds)
+    assert layers.pop("STAGING") == ("STOPPED", 30, 1, 0), "one rule fails: balances that differ from the ledger"
+    assert layers == {layer: ("NOT_RUN", 0, 0, 0) for layer in ("CORE", "FINANCE", "RISK", "CUSTOMER", "FINAL")}
 
 
-def test_warning_lets_the_run_finish(spark, seeds):
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_warning_lets_the_run_finish(spark, seeds, full_refresh):
     store = TableStore.for_run(spark, "test-refresh")
-    log = gated_refresh(
-        spark, with_extracts(spark, seeds), store, severity={"assert_balance_reconciliation": "warn"}
-    ).collect()
-    assert not [r for r in log if r.status in ("skipped", "error")]
-    assert store.read("customer_analytics").count() == 3
-    assert store.read("financial_kpis").count() == 1
+    layers = report(spark, seeds, store, severity={"assert_balance_reconciliation": "warn"}, full_refresh=full_refresh)
+    assert {layer: r[:2] for layer, r in layers.items()} == {
+        "STAGING": ("PASSED", 30), "CORE": ("PASSED", 12), "FINANCE": ("PASSED", 2), "RISK": ("PASSED", 4), "CUSTOMER": ("PASSED", 3), "FINAL": ("PASSED", 51)
+    }
+    assert layers["FINAL"][3] == sum(r[3] for layer, r in layers.items() if layer != "FINAL") == 1
+    assert store.read("customer_analytics").count() == 3 and store.read("financial_kpis").count() == 1
 
 
 def test_csv_seed_loader(spark):
@@ -56,8 +62,6 @@ def test_csv_seed_loader(spark):
 
 
 def test_catalog_sources_validate_and_select(spark, seeds):
-    import pytest
-
     from ledgerflow.sources.raw import CatalogSources, SchemaMismatch
 
     seeds["accounts"].createOrReplaceTempView("accounts")
