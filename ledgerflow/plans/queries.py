@@ -21,7 +21,7 @@ from ledgerflow.operators import anomaly, approx, behaviour, cases, customer, da
 from ledgerflow.operators.fact import FACT_PARTITIONS
 from ledgerflow.operators.staging import clean_transactions
 from ledgerflow.plans import history as history_plans
-from ledgerflow.plans import backfill, loads, refresh
+from ledgerflow.plans import backfill, erasure, loads, refresh
 from ledgerflow.plans.marts import MartBuilder
 from ledgerflow.sources.raw import RawSources
 from ledgerflow.sources.schemas import SOURCE_TABLES
@@ -528,6 +528,20 @@ def gated_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports[0].unionByName(reports[1])
 
 
+def customer_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Erase inactive customers with their accounts and transactions from all tables of a nightly run.
+
+    Returns what was removed from each raw table; staged tables, histories and marts are erased with them.
+    """
+    store = TableStore.for_run(spark, "erasure")
+    run = refresh.NightlyRun(spark, RawSources(spark, base_dir), store, RunParams(), full_refresh=True)
+    for layer in ("STAGING", *refresh.MART_LAYERS):
+        run.build(layer)
+    leavers = store.read("stg_customers").where("customer_status = 'INACTIVE'").select("customer_id")
+    removed, area = erasure.erase_customers(store, leavers), f"{refresh.RAW_AREA}/"
+    return removed.where(F.col("table_name").startswith(area)).withColumn("table_name", F.replace("table_name", F.lit(area), F.lit("")))
+
+
 # -- backfill, approximate and anomaly reports ------------------------------------
 BACKFILL_FIRST = dt.date(2023, 2, 28)
 BACKFILL_LAST = dt.date(2024, 1, 31)

@@ -90,6 +90,39 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
 
+    def _folders(self, location: str) -> list[str]:
+        """Names of the folders directly under ``location``."""
+        if not self._exists(location):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs(location).listStatus(self._path(location)) if s.isDirectory())
+
+    def tables(self, area: str = "") -> list[str]:
+        """Names of all tables, those of nested areas (``raw/customers``) included."""
+        found = []
+        for child in self._folders(f"{self.root}/{area}"):
+            name = f"{area}/{child}" if area else child
+            if child != "_scratch":
+                found += [name] if self._generations(name) else self.tables(name)
+        return found
+
+    def partitioning(self, name: str) -> list[str]:
+        """Columns by which the current generation of a table is partitioned."""
+        location, columns = self.location(name), []
+        while parts := [f for f in self._folders(location) if "=" in f]:
+            columns.append(parts[0].split("=", 1)[0])
+            location = f"{location}/{parts[0]}"
+        return columns
+
+    def has_files(self, name: str) -> bool:
+        """Whether a table has data files; an empty partitioned table has none and can't be read without a schema."""
+        location = self.location(name)
+        names = [s.getPath().getName() for s in self._fs(location).listStatus(self._path(location))]
+        return any(not n.startswith(("_", ".")) for n in names)
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of older generations, which other processes wrote and the store therefore leaves alone."""
+        return [self._gen_path(name, gen) for gen in self._generations(name)[:-1]]
+
     def read(self, name: str) -> DataFrame:
         location = self.location(name)
         if location is None:
