@@ -1,7 +1,8 @@
 """Per-customer transaction behaviour over trailing periods.
 
-All measures of a period come from one pass: the fact is filtered to the
-longest period, aggregated per account with conditional aggregates for the
+All measures of a period come from one pass: the transactions (a stored fact, or
+the staged feed with its time labels, which saves shuffling single
+transactions to their accounts) are filtered to the longest period, aggregated per account with conditional aggregates for the
 shorter periods (map-side combined, so a hot account is cheap), joined to
 account ownership, scaled by how often each ownership row is stored, and
 summed per customer. The customer is the account's current owner.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_AS_OF
 from ledgerflow.functions.dates import add_months, midnight, on_or_after
-from ledgerflow.operators.customer import MONEY_SUM, account_owners
+from ledgerflow.operators.customer import MONEY_SUM, fact_owners
 
 
 def _debit():
@@ -118,7 +119,7 @@ def customer_activity_12m(fct: DataFrame, stg_accounts: DataFrame, as_of: dt.dat
     per_account = account_activity_12m(fct, as_of)
     copies = F.col("copies")
     summed = (
-        per_account.join(account_owners(stg_accounts), "account_id")
+        per_account.join(fact_owners(fct, stg_accounts), "account_id")
         .groupBy("customer_id")
         .agg(
             *[F.sum(F.col(c) * copies).alias(c) for c in _COUNTS],
@@ -163,7 +164,7 @@ def txn_risk_indicators(fct: DataFrame, stg_accounts: DataFrame, as_of: dt.date
     )
     copies = F.col("copies")
     return (
-        per_account.join(account_owners(stg_accounts), "account_id")
+        per_account.join(fact_owners(fct, stg_accounts), "account_id")
         .groupBy("customer_id")
         .agg(
             F.lit(0).alias("international_txn_3m"),

@@ -77,6 +77,26 @@ def account_owners(stg_accounts: DataFrame) -> DataFrame:
     return stg_accounts.groupBy("account_id", "customer_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def fact_rows_per_transaction(stg_accounts: DataFrame) -> DataFrame:
+    """(account_id, fact_rows): how many fact rows a transaction of the account makes, one for a clean table."""
+    context = F.struct("customer_id", "account_type")
+    return stg_accounts.groupBy("account_id").agg(F.count_distinct(context).alias("fact_rows"))
+
+
+def fact_owners(moves: DataFrame, stg_accounts: DataFrame) -> DataFrame:
+    """:func:`account_owners` for measures of ``moves``, which are fact rows or staged transactions.
+
+    Staged transactions carry no owner. They have not been joined to their
+    accounts, so each counts once per fact row it would make there.
+    """
+    owners = account_owners(stg_accounts)
+    if "customer_id" in moves.columns:
+        return owners
+    return owners.join(fact_rows_per_transaction(stg_accounts), "account_id").select(
+        "account_id", "customer_id", (F.col("copies") * F.col("fact_rows")).alias("copies")
+    )
+
+
 def customer_txn_rollup_3m(stg_txns: DataFrame, stg_accounts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per owner over the trailing three months (no upper bound).
 

@@ -80,6 +80,12 @@ def recency_bucket(ts: Column, as_of: dt.date) -> Column:
     )
 
 
+def with_time_labels(stg_txns: DataFrame, convention: str = "sunday_one") -> DataFrame:
+    """Staged transactions with the fact's day type and time of day."""
+    ts = F.col("transaction_timestamp")
+    return stg_txns.withColumns({"day_type": day_type(ts, convention), "time_of_day": time_of_day(ts)})
+
+
 def account_context(stg_accounts: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per account: owner, type and the owner's dimension labels.
 

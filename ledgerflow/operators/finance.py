@@ -18,7 +18,7 @@ from ledgerflow.config import DEFAULT_AS_OF, default_run_ts
 from ledgerflow.functions.dates import add_months, business_days, month_start, on_or_after, ts_literal
 from ledgerflow.functions.logic import count_where, ladder, ratio_or, zero_if_null
 from ledgerflow.functions.masking import MASKED_LOAN_ID
-from ledgerflow.operators.customer import MONEY_SUM, open_loans
+from ledgerflow.operators.customer import MONEY_SUM, fact_rows_per_transaction, open_loans
 
 
 def _debit():
@@ -67,20 +67,37 @@ def loan_portfolio(stg_loans: DataFrame) -> DataFrame:
     )
 
 
-def monthly_transaction_volumes(fct: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Per event month since ``as_of`` minus 12 months (future months included)."""
-    return monthly_volumes(fct.where(on_or_after(fct.columns, "transaction_timestamp", add_months(as_of, -12))))
+def monthly_transaction_volumes(moves: DataFrame, as_of: dt.date = DEFAULT_AS_OF, stg_accounts: DataFrame | None = None) -> DataFrame:
+    """Per event month since ``as_of`` minus 12 months (future months included).
 
+    ``moves`` are fact rows, or staged transactions together with ``stg_accounts``.
+    """
+    return monthly_volumes(moves.where(on_or_after(moves.columns, "transaction_timestamp", add_months(as_of, -12))), stg_accounts)
 
-def monthly_volumes(fct: DataFrame) -> DataFrame:
-    """Count, outflow, inflow, mean size and exact distinct accounts per month."""
-    amount = F.col("absolute_amount")
-    return fct.groupBy(F.trunc("transaction_timestamp", "month").alias("transaction_month")).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        zero_if_null(F.sum(F.when(_debit(), amount).otherwise(0)), MONEY_SUM).alias("total_outflow"),
-        zero_if_null(F.sum(F.when(_credit(), amount).otherwise(0)), MONEY_SUM).alias("total_inflow"),
-        F.avg(amount).cast("double").alias("avg_transaction_amount"),
-        F.count_distinct("account_id").alias("active_accounts"),
+
+def monthly_volumes(moves: DataFrame, stg_accounts: DataFrame | None = None) -> DataFrame:
+    """Count, outflow, inflow, mean size and exact distinct accounts per month.
+
+    Aggregated per month and account first. Staged transactions meet their
+    accounts only then, each counting once per fact row it would make.
+    """
+    amount, rows = F.col("absolute_amount"), F.lit(1)
+    per_account = moves.groupBy(F.trunc("transaction_timestamp", "month").alias("transaction_month"), "account_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(amount).alias("sized"),
+        F.sum(amount).alias("moved"),
+        F.sum(F.when(_debit(), amount).otherwise(0)).alias("outflow"),
+        F.sum(F.when(_credit(), amount).otherwise(0)).alias("inflow"),
+    )
+    if stg_accounts is not None:
+        per_account, rows = per_account.join(fact_rows_per_transaction(stg_accounts), "account_id"), F.col("fact_rows")
+    total = lambda column: F.sum(F.col(column) * rows)
+    return per_account.groupBy("transaction_month").agg(
+        total("n").alias("transaction_count"),
+        zero_if_null(total("outflow"), MONEY_SUM).alias("total_outflow"),
+        zero_if_null(total("inflow"), MONEY_SUM).alias("total_inflow"),
+        (total("moved") / total("sized")).cast("decimal(22,6)").cast("double").alias("avg_transaction_amount"),
+        F.count("account_id").alias("active_accounts"),
     )
 
 

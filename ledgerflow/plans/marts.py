@@ -92,6 +92,17 @@ class MartBuilder:
         )
         return self._shared("fct_transactions", fct, fact.FACT_PARTITIONS)
 
+    @cached_property
+    def account_moves(self) -> DataFrame:
+        """Transactions for measures per account: the stored fact, else the staged feed, not yet joined to accounts."""
+        if self.store is not None:
+            return self.fct_transactions
+        return fact.with_time_labels(self.stg_transactions, self.params.week_convention)
+
+    def serve_fact(self, stored: DataFrame) -> None:
+        """Build all later models from a stored fact."""
+        self.fct_transactions = self.account_moves = stored
+
     # -- finance -------------------------------------------------------------
     @cached_property
     def financial_kpis(self) -> DataFrame:
@@ -110,7 +121,7 @@ class MartBuilder:
 
     @cached_property
     def txn_risk_indicators(self) -> DataFrame:
-        return behaviour.txn_risk_indicators(self.fct_transactions, self.stg_accounts, self.as_of)
+        return behaviour.txn_risk_indicators(self.account_moves, self.stg_accounts, self.as_of)
 
     @cached_property
     def customer_risk_profile(self) -> DataFrame:
@@ -121,7 +132,7 @@ class MartBuilder:
     # -- engagement ----------------------------------------------------------
     @cached_property
     def customer_engagement(self) -> DataFrame:
-        return engagement.customer_engagement(self.fct_transactions, self.stg_accounts, self.as_of)
+        return engagement.customer_engagement(self.account_moves, self.stg_accounts, self.as_of)
 
     @cached_property
     def customer_analytics(self) -> DataFrame:

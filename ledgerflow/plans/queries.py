@@ -179,7 +179,7 @@ def loan_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_transaction_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _marts(spark, base_dir)
-    return finance.monthly_transaction_volumes(m.fct_transactions, m.as_of)
+    return finance.monthly_transaction_volumes(m.stg_transactions, m.as_of, m.stg_accounts)
 
 
 def current_month_flows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def fraud_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- engagement ----------------------------------------------------------------
 def txn_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _marts(spark, base_dir)
-    return behaviour.txn_behavior(m.fct_transactions, m.stg_accounts, m.as_of)
+    return behaviour.txn_behavior(m.account_moves, m.stg_accounts, m.as_of)
 
 
 def product_usage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,12 +267,12 @@ def product_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_spending(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _marts(spark, base_dir)
-    return behaviour.category_spending(m.fct_transactions, m.stg_accounts, m.as_of)
+    return behaviour.category_spending(m.account_moves, m.stg_accounts, m.as_of)
 
 
 def timing_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _marts(spark, base_dir)
-    return behaviour.timing_patterns(m.fct_transactions, m.stg_accounts, m.as_of)
+    return behaviour.timing_patterns(m.account_moves, m.stg_accounts, m.as_of)
 
 
 ANALYTICS_REPORT_COLUMNS = (

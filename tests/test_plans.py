@@ -73,3 +73,14 @@ def test_event_time_join_is_an_equi_join(spark, data_root, marts):
     text = plan(history.attach_versions_at_event(fct, hist, "customer_id", "transaction_timestamp", ["city"]))
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_transactions_are_aggregated_before_they_are_shuffled_by_account(marts):
+    for df in (
+        behaviour.txn_behavior(marts.account_moves, marts.stg_accounts, marts.as_of),
+        marts.txn_risk_indicators,
+        finance.monthly_transaction_volumes(marts.stg_transactions, marts.as_of, marts.stg_accounts),
+    ):
+        steps = [line.lstrip(" :+-*(0123456789)") for line in plan(df).splitlines()]
+        shuffled = [below for step, below in zip(steps, steps[1:]) if "Exchange hashpartitioning(" in step and "account_id#" in step.split("),")[0]]
+        assert shuffled and all(below.startswith("HashAggregate") for below in shuffled)
