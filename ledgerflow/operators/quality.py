@@ -1,7 +1,8 @@
 """Data-quality checks: each returns the violating rows as a DataFrame.
 
-A :class:`DataTest` names a check and builds its violations from a mapping
-of table name to DataFrame. :func:`run_tests` evaluates a whole suite in one
+A :class:`DataTest` names a check and either builds its violations from a
+mapping of table name to DataFrame or, if a row fails by itself, gives the
+condition; all such tests of a table share one scan. :func:`run_tests` evaluates a whole suite in one
 Spark job, stores every violating row (as JSON, tagged with its test) in a
 test-failures table partitioned by test, and returns only the per-test
 summary. NULL handling follows the usual conventions: unique and
@@ -48,24 +49,36 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
-    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+    return df.where(not_accepted(column, values))
+
+
+def not_accepted(column: str, values: Sequence[object]) -> Column:
+    return F.col(column).isNotNull() & ~F.col(column).isin(*values)
 
 
 def check_accepted_range(
     df: DataFrame, column: str, low: object | None = None, high: object | None = None, inclusive: bool = True
 ) -> DataFrame:
+    return df.where(out_of_range(column, low, high, inclusive))
+
+
+def out_of_range(column: str, low: object | None = None, high: object | None = None, inclusive: bool = True) -> Column:
     c = F.col(column)
     ok = F.lit(True)
     if low is not None:
         ok = ok & ((c >= low) if inclusive else (c > low))
     if high is not None:
         ok = ok & ((c <= high) if inclusive else (c < high))
-    return df.where(c.isNotNull() & ~ok)
+    return c.isNotNull() & ~ok
 
 
 def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows where ``predicate`` is false (NULL passes)."""
-    return df.where(~F.coalesce(predicate, F.lit(True)))
+    return df.where(is_false(predicate))
+
+
+def is_false(predicate: Column) -> Column:
+    return ~F.coalesce(predicate, F.lit(True))
 
 
 # -- business rules --------------------------------------------------------------
@@ -93,14 +106,19 @@ def check_balance_reconciliation(stg_txns: DataFrame, stg_accounts: DataFrame, t
 # -- suites ------------------------------------------------------------------------
 @dataclass(frozen=True)
 class DataTest:
-    """One declared test: its name, target, kind, severity and violation builder."""
+    """One declared test: its name, target, kind and severity, and how to find violations.
+
+    ``fails`` gives the condition on a row of ``table`` that violates a row-level
+    test; other tests have ``build``, which returns their violations.
+    """
 
     name: str
     table: str
     column: str | None
     kind: str
-    build: Callable[[Tables], DataFrame]
+    build: Callable[[Tables], DataFrame] | None = None
     severity: str = "error"
+    fails: Callable[[], Column] | None = None
 
 
 def unique_test(table: str, column: str) -> DataTest:
@@ -108,7 +126,7 @@ def unique_test(table: str, column: str) -> DataTest:
 
 
 def not_null_test(table: str, column: str) -> DataTest:
-    return DataTest(f"not_null_{table}_{column}", table, column, "not_null", lambda t: check_not_null(t[table], column))
+    return DataTest(f"not_null_{table}_{column}", table, column, "not_null", fails=lambda: F.col(column).isNull())
 
 
 def relationship_test(table: str, column: str, parent: str, field: str) -> DataTest:
@@ -127,7 +145,7 @@ def accepted_values_test(table: str, column: str, values: Sequence[object]) -> D
         table,
         column,
         "accepted_values",
-        lambda t: check_accepted_values(t[table], column, values),
+        fails=lambda: not_accepted(column, values),
     )
 
 
@@ -137,7 +155,7 @@ def range_test(table: str, column: str, low=None, high=None, inclusive: bool = T
         table,
         column,
         "accepted_range",
-        lambda t: check_accepted_range(t[table], column, low, high, inclusive),
+        fails=lambda: out_of_range(column, low, high, inclusive),
     )
 
 
@@ -147,8 +165,8 @@ def expression_test(table: str, column: str, predicate: Callable[[], Column], se
         table,
         column,
         "expression",
-        lambda t: check_expression(t[table], predicate()),
-        severity,
+        severity=severity,
+        fails=lambda: is_false(predicate()),
     )
 
 
@@ -267,10 +285,23 @@ def violation_rows(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
     parts = [
         test.build(tables).select(F.lit(test.name).alias("test_name"), F.to_json(F.struct("*")).alias("row"))
         for test in tests
+        if test.build
     ]
+    by_table: dict[str, list[DataTest]] = {}
+    for test in tests:
+        if test.fails:
+            by_table.setdefault(test.table, []).append(test)
+    parts += [failing_rows(tables[table], row_tests) for table, row_tests in by_table.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
+def failing_rows(df: DataFrame, row_tests: Sequence[DataTest]) -> DataFrame:
+    """Violations of all row-level tests of one table, from a single scan."""
+    failed = F.array_compact(F.array(*[F.when(test.fails(), F.lit(test.name)) for test in row_tests]))
+    some = reduce(Column.__or__, [test.fails() for test in row_tests])
+    return df.where(some).select(F.explode(failed).alias("test_name"), F.to_json(F.struct(*df.columns)).alias("row"))
+
+
 def summarise(spark: SparkSession, tests: Sequence[DataTest], failures: DataFrame) -> DataFrame:
     """Per test: failure count and pass / warn / error."""
     catalogue = spark.createDataFrame([(t.name, t.table, t.column, t.kind, t.severity) for t in tests], _CATALOGUE)
@@ -293,11 +324,6 @@ def run_tests(spark: SparkSession, tests: Sequence[DataTest], tables: Tables, st
     return summarise(spark, tests, stored)
 
 
-def has_errors(summary: DataFrame) -> bool:
-    """Whether any test of a summary failed with error severity (one row to the driver)."""
-    return summary.where(F.col("status") == "error").limit(1).count() > 0
-
-
 # -- profiling reports -----------------------------------------------------------
 # First column of each raw source: its declared key.
 SOURCE_KEYS = {

@@ -96,6 +96,22 @@ def test_suite_stores_rows_and_summarises(spark, small):
     assert stored.where(F.col("test_name") == "not_null_transactions_amount").count() == 1
 
 
+def test_row_level_tests_of_a_table_share_one_scan(spark, small):
+    store = TableStore.for_run(spark, "test-quality")
+    accounts = store.replace("accounts", small["accounts"])
+    tests = [t for t in quality.source_tests() if t.table == "accounts" and t.kind == "not_null"]
+    tests += [quality.accepted_values_test("accounts", "account_type", ["CURRENT"]), quality.range_test("accounts", "balance", low=0)]
+    found = quality.violation_rows(tests, {"accounts": accounts})
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 1
+    assert sorted((r.test_name, r.row.split('"')[3]) for r in found.collect()) == [
+        ("accepted_range_accounts_balance", "A1"),
+        ("accepted_values_accounts_account_type", "A3"),
+        ("not_null_accounts_balance", "A2"),
+        ("not_null_accounts_customer_id", "A3"),
+        ("not_null_accounts_opened_date", "A2"),
+    ]
+
+
 def test_reports(spark, small):
     emails = quality.duplicate_email_report(small["customers"]).collect()
     assert [(r.email, r.customers, r.customer_ids) for r in emails] == [("dup@example.test", 2, ["C1", "C2"])]
