@@ -43,14 +43,6 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.ui.enabled":
-            continue
-        spark.conf.set(key, value)
-
-
 def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and test failures.
 

@@ -36,7 +36,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made_here: set[str] = set()
-        self._scratch: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -172,11 +171,4 @@ class TableStore:
         target = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
         self._made_here.add(target)
-        self._scratch.add(target)
         return self.spark.read.parquet(target)
-
-    def release_scratch(self) -> None:
-        """Remove the scratch folders :meth:`stage` made in this process."""
-        for location in list(self._scratch):
-            self._remove_own(location)
-            self._scratch.discard(location)
