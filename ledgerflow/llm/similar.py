@@ -4,12 +4,15 @@ Two documents are linked when the Jaccard similarity of their sets of
 five-word shingles is at least 0.75. The join finds every link that can
 matter for the groups and never compares all pairs:
 
-* Shingles are put in one global order, frequent ones last. Documents that
+* Shingles are put in one global order, from rare to frequent ones. Documents that
   are similar share a shingle in their prefixes (the first quarter of each
-  set), so only prefixes are indexed.
+  set), so only prefixes are indexed. A line that very many documents have is in
+  the prefix of those alone that consist of little else.
 * The index list of a shingle is read in blocks of equal set size. A posting
   is skipped when its position in its own set leaves too few shingles for
   any set size in the list.
+* Each posting carries a small bit map of its set. A bit that only one of two sets has is a
+  shingle that the other lacks, so most pairs without a link are never formed.
 * A set's answers follow from those of a similar set: each list is compared
   with one leader first, then with ever more, sets that these link form one class, and
   only pairs of different classes are compared, until the rest of each list is of one
@@ -30,10 +33,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import LOWER, NOT_SPACE, SpanHasher, mix, ranges, text_slices, word_bounds
@@ -44,15 +48,27 @@ SHINGLE_WORDS = 5
 SIMILARITY = Fraction(3, 4)
 FREQUENT = 30_000
 PLACE_BITS = 22
-_LATE = np.uint64(1 << 63)
+#: The top bits of a shingle hold its frequency: 0, or for frequent ones the doublings from the least frequent on.
+CLASS_BITS = 5
+_CLASS_SHIFT = np.uint64(64 - CLASS_BITS)
+_HASH = np.uint64((1 << 64 - CLASS_BITS) - 1)
+#: Size of the bit map that a posting carries, in 64-bit integers.
+MAP_LONGS = 16
+_MAP = [f"map{k}" for k in range(MAP_LONGS)]
 #: Odd numbers that tell the places of the words in a shingle apart.
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def frequency_classes(shingles: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
+    """The frequent shingles in the form that ``shingle_sets`` takes: sorted, each with its class in the last bits."""
+    doublings = np.log2(np.maximum(counts / max(least, 1), 1)).astype(np.uint64) + np.uint64(1)
+    return np.sort(shingles << np.uint64(CLASS_BITS) | np.minimum(doublings, np.uint64((1 << CLASS_BITS) - 1)))
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in global order, end to end, and the offset of each text.
 
-    ``late`` holds the sorted frequent shingles, which come last in the order.
+    ``late`` holds the frequent shingles and their classes, which come last in the order.
     """
     n = len(offsets) - 1
     starts, ends, first = word_bounds(data, offsets, NOT_SPACE)
@@ -64,10 +80,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, late: np.ndarray) -> tup
         sums[: len(words) - k] += words[k:] * factor
     for k in np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS)):  # short texts: all words
         sums[first[k]] = (words[first[k] : first[k + 1]] * _FACTORS[: sizes[k]]).sum(dtype=np.uint64) + np.uint64(sizes[k])
-    keys = mix(sums[ranges(first[:-1], counts)]) >> np.uint64(1)
+    keys = mix(sums[ranges(first[:-1], counts)]) & _HASH
     if len(late):
-        found = np.minimum(np.searchsorted(late, keys), len(late) - 1)
-        keys |= np.where(late[found] == keys, _LATE, np.uint64(0))
+        found = late[np.minimum(np.searchsorted(late, keys << np.uint64(CLASS_BITS)), len(late) - 1)]
+        keys |= np.where(found >> np.uint64(CLASS_BITS) == keys, found << _CLASS_SHIFT, np.uint64(0))
     bounds = np.concatenate([[0], np.cumsum(counts)])
     for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         keys[begin:end].sort()
@@ -79,12 +95,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, late: np.ndarray) -> tup
 
 def _set_ids(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One signed 64-bit id for each set; equal sets have equal ids."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys & ~_LATE), dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys & _HASH), dtype=np.uint64)])
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles in about one of ``FREQUENT`` documents or more; the order of the join needs no exact count.
+    """Shingles in about one of ``FREQUENT`` documents or more, with their classes; the order of the join needs no exact count.
 
     A shingle that is so frequent in all is so in at least one task. Tasks count in a table of fixed
     size, where shingles may share a place, and report a shingle from when its place is frequent enough.
@@ -106,7 +122,8 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
 
     least = texts.count() / FREQUENT
     found = texts.mapInArrow(report, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return np.sort(np.array([r.shingle for r in found.select("shingle").toLocalIterator()], np.int64).view(np.uint64))
+    pairs = np.array([(r.shingle, r.n) for r in found.toLocalIterator()], np.int64).reshape(-1, 2)
+    return frequency_classes(pairs[:, 0].astype(np.uint64), pairs[:, 1], least)
 
 
 def _runs(keys: np.ndarray) -> np.ndarray:
@@ -202,6 +219,25 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.uint64(len(shingles)).tobytes() + np.packbits(bits, bitorder="little").tobytes()
 
 
+def small_map(shingles: np.ndarray) -> np.ndarray:
+    """A bit map of ``MAP_LONGS`` integers, in which shingles may share a bit."""
+    bits = np.zeros(64 * MAP_LONGS, np.uint8)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
+def link_possible() -> Column:
+    """Whether size and bit map of two postings, the second with the prefix ``other_``, leave a link possible."""
+
+    def most(own: str, other: str) -> Column:
+        lacking = [F.bit_count(F.col(f"{own}{m}").bitwiseAND(F.bitwise_not(F.col(f"{other}{m}")))) for m in _MAP]
+        return F.col(f"{own}size") - reduce(Column.__add__, lacking)
+
+    share = SIMILARITY / (1 + SIMILARITY)
+    common = F.least(most("", "other_"), most("other_", ""))
+    return common * share.denominator >= (F.col("size") + F.col("other_size")) * share.numerator
+
+
 def may_be_similar(a: bytes, b: bytes) -> bool:
     """Whether two sketches leave a link possible: a bit that only one has is a shingle that the other lacks."""
     (size_a, x), (size_b, y) = ((int(v[0]), v[1:]) for v in (np.frombuffer(s, np.uint64) for s in (a, b)))
@@ -265,7 +301,9 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for rows, data, offsets in text_slices(batches, "text"):
             keys, first = shingle_sets(data, offsets, late.value)
             own = [keys[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([k.tobytes() for k in own], pa.binary()), pa.array([sketch(k) for k in own], pa.binary())], ["id", "shingles", "sketch"])
+            maps = np.array([small_map(k) for k in own], np.int64).reshape(-1, MAP_LONGS)
+            columns = [rows.column("id"), pa.array([k.tobytes() for k in own], pa.binary()), pa.array([sketch(k) for k in own], pa.binary()), *map(pa.array, maps.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "shingles", "sketch", *_MAP])
 
     members = work.save(texts.mapInArrow(describe, f"doc {id_type}, print long, id long, size long"), "members")
     postings = texts.select("text").mapInArrow(index, "shingle long, id long, size int, position int")
@@ -273,11 +311,10 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     one_each = members.join(lists.select("id").distinct(), "id").groupBy("id").agg(F.min("print").alias("print"))
     chosen = texts.groupBy("print").agg(F.first("text").alias("text")).join(one_each, "print")
-    sets = work.save(chosen.select("id", "text").mapInArrow(pack, "id long, shingles binary, sketch binary"), "sets")
+    sets = work.save(chosen.select("id", "text").mapInArrow(pack, "id long, shingles binary, sketch binary, " + ", ".join(f"{m} long" for m in _MAP)), "sets")
 
-    size, other = F.col("size") * SIMILARITY.denominator, F.col("other_size") * SIMILARITY.denominator
-    near = (size >= F.col("other_size") * SIMILARITY.numerator) & (other >= F.col("size") * SIMILARITY.numerator)
-    classes_of = groups_within_lists(lists, lambda pairs: _verified(pairs, sets, work), near).withColumnRenamed("node", "id")
+    mapped = lists.join(sets.select("id", *_MAP), "id")
+    classes_of = groups_within_lists(mapped, lambda pairs: _verified(pairs, sets, work), link_possible()).withColumnRenamed("node", "id")
     work.drop("sets", "likely")
 
     grouped = work.save(members.join(classes_of, "id", "left").select("doc", "size", F.coalesce("root", "id").alias("root")), "grouped")

@@ -121,6 +121,19 @@ def test_leaders_of_unlike_size_hide_no_link(spark):
     assert {r.doc_id: r.component_id for r in similar.shingle_groups(rows).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+def test_texts_with_a_common_passage_are_not_paired(spark, monkeypatch):
+    """Texts that share 80 of 100 words are just too unlike for a link; pairs of them are ruled out before they are formed."""
+    compared = []
+    verified = similar._verified
+    monkeypatch.setattr(similar, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    passage = [f"common{k}" for k in range(80)]
+    texts = {d: " ".join([*passage, *(f"own{d}x{k}" for k in range(20))]) for d in range(60)}
+    texts[60] = texts[7] + " end"
+    found = {r.doc_id: r.component_id for r in similar.shingle_groups(table(spark, texts)).collect()}
+    assert found == {d: 7 if d == 60 else d for d in texts}
+    assert sum(compared) <= 60
+
+
 def test_groups_within_lists_equal_those_of_all_pairs(spark):
     """Members 0 to 79 are linked when they differ by 40; sizes too far apart are never compared."""
     rows = [(k % 3, i, i % 7 + 10) for k in range(2) for i in range(80)] + [(5, i, i % 7 + 10) for i in range(0, 80, 20)]
