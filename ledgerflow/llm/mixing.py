@@ -37,6 +37,8 @@ BLOCK_TOKENS = 1_000_000
 BUCKETS = 1024
 PARTS = 16
 ROUNDS = 5
+#: Up to so many slices, about 30 MB, are sent to all tasks, so that the texts need no shuffle to meet them.
+SENT_SLICES = 500_000
 _ADDED = ("mix_pass", "mix_block", "mix_position", "mix_tokens")
 
 
@@ -131,6 +133,7 @@ def mix_sources(
     budget = plan.agg(F.sum(F.col("passes") * F.col("all_tokens"))).first()[0] or 0
     blocks = max(1, math.ceil(budget / BLOCK_TOKENS))
     slices = work.save(_slices(_dealt(sized, plan, "source", seed)), "slices")
+    slices = F.broadcast(slices) if slices.count() <= SENT_SLICES else slices
 
     # The texts move once, to their blocks; what decides on them are small tables.
     within = F.col("place") / F.lit(2.0**64) + 0.5  # places are spread evenly

@@ -145,6 +145,18 @@ def test_groups_within_lists_equal_those_of_all_pairs(spark):
     assert alike == 2 * sum(abs(k % 7 - (k + 40) % 7) < 5 for k in range(40))
 
 
+def test_mixture_shuffles_texts_only_to_their_blocks(spark):
+    rows = [(k, "small" if k % 5 == 0 else "large", f"text {k} of its source") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" not in plan
+
+
 def test_mixture_keeps_every_document_and_flattens_the_sources(spark):
     rows = [(d, "word " * (1 + d % 7), "en", "large" if d % 10 else "small", 0) for d in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, COLUMNS)).toPandas()
