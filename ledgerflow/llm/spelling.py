@@ -35,28 +35,30 @@ FORM_FACTOR = 5
 KEY_LETTERS = LEAST_LETTERS // 2
 GROUP_WORDS = 20_000
 _LETTERS = byte_table([*range(ord("a"), ord("z") + 1)])
-_SLICE_BYTES = 1 << 22
+#: Counting takes about 100 bytes of memory for each byte of a slice.
+_SLICE_BYTES = 1 << 20
 _LEAD = 0xC3  # first byte of the letters from U+00C0 to U+00FF
 
 
+def count_words(batches: Iterable[pa.RecordBatch], least_letters: int = 1) -> Iterator[pa.RecordBatch]:
+    """Words of at least so many letters in the column ``text`` and how often they occur, slice by slice."""
+    for _, data, offsets in text_slices(batches, "text", _SLICE_BYTES):
+        data = LOWER[data]
+        lead = data == _LEAD
+        second = np.concatenate([[False], lead[:-1]])
+        starts, ends, _ = word_bounds(np.where(lead | second, ord("a"), data), offsets, _LETTERS)
+        seconds = np.concatenate([[0], np.cumsum(lead)])
+        long = ends - starts - (seconds[ends] - seconds[starts]) >= least_letters
+        starts, ends = starts[long], ends[long]
+        _, one, times = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_counts=True)
+        raw = data.tobytes()
+        words = [raw[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(times)], ["word", "n"])
+
+
 def word_counts(docs: DataFrame, text_col: str = "text", least_letters: int = 1) -> DataFrame:
     """Each distinct ``word`` of at least so many letters, and ``n``, how often it occurs."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches, "text", _SLICE_BYTES):
-            data = LOWER[data]
-            lead = data == _LEAD
-            second = np.concatenate([[False], lead[:-1]])
-            starts, ends, _ = word_bounds(np.where(lead | second, ord("a"), data), offsets, _LETTERS)
-            seconds = np.concatenate([[0], np.cumsum(lead)])
-            long = ends - starts - (seconds[ends] - seconds[starts]) >= least_letters
-            starts, ends = starts[long], ends[long]
-            _, one, times = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_counts=True)
-            raw = data.tobytes()
-            words = [raw[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(times)], ["word", "n"])
-
-    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word string, n long")
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(lambda batches: count_words(batches, least_letters), "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -9,8 +9,10 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +128,17 @@ def test_variants_equal_plain_search(spark, monkeypatch, group_words):
             root = forms[root]
         assert tuple(r) == (r.word, forms.get(r.word), root, n[r.word], len(near[r.word]), n.get(forms.get(r.word)))
     assert spelling.spelling_variants(docs.limit(0)).collect() == []
+
+
+def test_words_are_counted_in_little_memory():
+    texts = [" ".join(f"word{chr(97 + k % 26)}{chr(97 + j % 26)}" for j in range(1000)) for k in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    list(spelling.count_words([batch.slice(0, 1)]))
+    tracemalloc.start()
+    try:
+        counts = [sum(b.column("n").to_pylist()) for b in spelling.count_words([batch])]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(counts) == 1_000_000
+    assert peak < 150 << 20
