@@ -9,7 +9,8 @@ follows the edit distance.
 A fingerprint is a sample of what the walk sees, ``SAMPLES`` places from each
 doubling of the number of steps, so that texts of any length are covered whole.
 Groups of similar texts are found by banding: texts that agree in all places of
-a band are compared, unless they are already in one group.
+a band are compared, unless they are already in one group. The last places of both, packed
+into integers, rule out most pairs before whole fingerprints are fetched.
 
 Null texts count as empty. Equal texts have equal fingerprints. Rows with null or
 repeated ids are rows like others, other columns pass through, an empty table
@@ -19,6 +20,7 @@ gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ SAMPLES = 32
 BAND = 6
 DOUBLINGS = 3
 LIKENESS = 0.6
+#: How many of the last doublings are packed for a first comparison, each in two integers.
+PACKED = 4
 _SLICE_BYTES = 1 << 22
 _PAIRS = 2000
 _ENDED = ord(".")
@@ -56,8 +60,9 @@ def fingerprints(texts: list[str]) -> list[str]:
     lengths = np.array([len(t) for t in texts], np.int64)
     order = np.argsort(-lengths, kind="stable")
     starts = np.zeros(len(texts), np.int64)
-    starts[order] = np.cumsum(lengths[order] + 1) - lengths[order] - 1
-    codes = np.frombuffer("\0".join([*(texts[k] for k in order), ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+    starts[order] = np.cumsum(lengths[order] + 2) - lengths[order] - 2
+    # Two zeros between texts: what is seen at a place depends on the two characters behind it.
+    codes = np.frombuffer("\0\0".join([*(texts[k] for k in order), ""]).encode("utf-32-le", "surrogatepass"), "<u4")
     ends = starts + lengths
     character = (mix(codes.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
     character[ends] = 0  # no step leads beyond the end
@@ -157,6 +162,49 @@ def bands(fingerprint: Column) -> Column:
     return F.filter(F.flatten(F.transform(widths, cut)), lambda b: ~F.startswith(ended, b["seen"]))
 
 
+def _block(last: Column, slot: int) -> Column:
+    """Which block of ``SAMPLES`` places a slot holds, if the fingerprint ends with the block ``last``."""
+    return last - F.pmod(last - slot, F.lit(PACKED))
+
+
+def packed_places(fingerprint: Column) -> dict[str, Column]:
+    """Columns for ``link_possible``: the steps that a fingerprint stands for, its last block, and its last places.
+
+    Places are packed by four bits; those behind the end count as zero. Blocks lie in slots by
+    turns, so the same block of two fingerprints is in the same slot.
+    """
+    live = F.length(F.rtrim(fingerprint, F.lit("."))) + 1
+    whole = F.floor(live / SAMPLES)
+    steps = F.when(whole < 1, live - 1.0).otherwise(F.pow(F.lit(2.0), whole - 1) * (SAMPLES + live % SAMPLES) - 1)
+    last = F.floor(F.length(fingerprint) / SAMPLES).cast("int")
+    places = F.rpad(F.concat(F.lit("0"), F.translate(fingerprint, ".", "0")), (last + 1) * SAMPLES, F.lit("0"))
+    columns = {"steps": steps, "last": last}
+    for k in range(2 * PACKED):
+        block = _block(last, k // 2)
+        half = F.substr(places, block * SAMPLES + 1 + k % 2 * 16, F.lit(16))
+        columns[f"places{k}"] = F.when(block >= 0, F.conv(half, 16, -10).cast("long")).otherwise(0)
+    return columns
+
+
+def link_possible(least: float) -> Column:
+    """Whether the packed places of two fingerprints, the second with the prefix ``other_``, leave a likeness of ``least`` possible."""
+
+    def unlike(k: int) -> Column:
+        bits = F.col(f"places{k}").bitwiseXOR(F.col(f"other_places{k}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    def unlike_steps(slot: int) -> Column:
+        own, other = _block(F.col("last"), slot), _block(F.col("other_last"), slot)
+        weight = F.pow(F.lit(2.0), F.greatest(own - 1, F.lit(0)))
+        return F.when(own == other, (unlike(2 * slot) + unlike(2 * slot + 1)) * weight).otherwise(0.0)
+
+    most = F.greatest("steps", "other_steps") * (1 - least) + 1e-6
+    differing = reduce(Column.__add__, [unlike_steps(k) for k in range(PACKED)])
+    return (F.abs(F.col("steps") - F.col("other_steps")) <= most) & (differing <= most)
+
+
 def fingerprint_groups(df: DataFrame, fingerprint_col: str = "fingerprint", least: float = LIKENESS) -> DataFrame:
     """Groups of similar fingerprints: each distinct ``fingerprint`` that has links, and the ``root`` of its group.
 
@@ -166,11 +214,10 @@ def fingerprint_groups(df: DataFrame, fingerprint_col: str = "fingerprint", leas
     prints = df.select(F.col(fingerprint_col).alias("fingerprint")).where(F.length("fingerprint") > 0).distinct()
     prints = work.save(prints.withColumn("id", F.xxhash64("fingerprint")), "prints")
     left, right = (prints.select(F.col("id").alias(k), F.col("fingerprint").alias(f"f{k}")) for k in "ab")
-    steps = F.pow(F.lit(2.0), F.length(F.rtrim("fingerprint", F.lit("."))) / SAMPLES)  # texts of very unlike length are not alike
-    banded = prints.select("id", steps.alias("steps"), F.explode(bands(F.col("fingerprint"))).alias("band")).select("id", "steps", F.xxhash64("band").alias("list"))
+    banded = prints.select("id", F.explode(bands(F.col("fingerprint"))).alias("band")).select("id", F.xxhash64("band").alias("list"))
     shared = banded.groupBy("list").count().where("count > 1").select("list")
-    lists = work.save(banded.join(shared, "list"), "lists")
+    packed = prints.select("id", *[value.alias(name) for name, value in packed_places(F.col("fingerprint")).items()])
+    lists = work.save(banded.join(shared, "list").join(packed, "id"), "lists")
     alike = likeness(F.col("fa"), F.col("fb")) >= least
-    possible = F.least("steps", "other_steps") >= F.greatest("steps", "other_steps") * least / 2
-    roots = groups_within_lists(lists, lambda pairs: pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), possible)
+    roots = groups_within_lists(lists, lambda pairs: pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), link_possible(least))
     return prints.join(roots.withColumnRenamed("node", "id"), "id").select("fingerprint", "root")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,32 +57,38 @@ def groups_within_lists(lists: DataFrame, linked: Callable[[DataFrame], DataFram
     ``lists`` has the columns ``list`` and ``id``; ``linked`` keeps the pairs ``(a, b)`` that are links.
     ``possible`` is a cheap condition on the other columns of two members, the second with the prefix ``other_``.
 
-    Each list is first compared with one of its members, which joins a mass of similar ones at the
-    cost of one comparison each. Members that have met all others leave the list, and ever more
+    First each member meets one member of its longest list, which joins a mass of similar ones at the
+    cost of one comparison each, however many lists they share. Then each list is compared with one
+    of its members. Members that have met all others leave the list, and ever more
     are taken at once, until the rest of every list is of one group. No link is missed.
     """
     work = Workspace(lists.sparkSession, "lists")
     details = [c for c in lists.columns if c != "list"]
     links: list[DataFrame] = []
     roots = lists.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
-    rest, leaders = lists.withColumn("group", F.col("id")), 1
-    while True:
+    longest = lists.join(lists.groupBy("list").count(), "list").groupBy("id").agg(F.max(F.struct("count", "list"))["list"].alias("list"))
+    rest = lists.withColumn("group", F.col("id"))
+    for turn in count():
+        leaders = GROWTH ** max(turn - 1, 0)
         spread = rest.groupBy("list").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("list")
-        draw = Window.partitionBy("list").orderBy(F.xxhash64(F.lit(leaders), "id"), "id")
+        draw = Window.partitionBy("list").orderBy(F.xxhash64(F.lit(turn), "id"), "id")
         chosen = rest.join(spread, "list").withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= leaders).drop("nth")
         chosen = work.save(chosen, "chosen")
         if chosen.isEmpty():
-            work.drop("links")
-            return roots
+            break
         others = chosen.select("list", *[F.col(c).alias(f"other_{c}") for c in [*details, "group"]])
-        met = rest.join(others, "list").where(F.col("group") != F.col("other_group"))
+        meeting = rest if turn else rest.join(longest, ["list", "id"], "left_semi")
+        met = meeting.join(others, "list").where(F.col("group") != F.col("other_group"))
         met = met if possible is None else met.where(possible)
         pairs = work.save(met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct(), "pairs")
         if not pairs.isEmpty():
             links.append(work.save(linked(pairs), "links"))
             roots = work.save(linked_groups(reduce(DataFrame.union, links)), "roots")
-        left = rest.join(chosen.select("list").distinct(), "list", "left_semi").join(chosen.select("list", "id"), ["list", "id"], "left_anti")
+        left = rest.join(chosen.select("list").distinct(), "list", "left_semi")
+        if turn:
+            left = left.join(chosen.select("list", "id"), ["list", "id"], "left_anti")
         grouped = left.join(roots.withColumnRenamed("node", "id"), "id", "left").select("list", *details, F.coalesce("root", "id").alias("group"))
-        following = work.save(grouped, f"rest{leaders}")
-        work.drop("pairs", "chosen", f"rest{leaders // GROWTH}")
-        rest, leaders = following, leaders * GROWTH
+        rest = work.save(grouped, f"rest{turn}")
+        work.drop("pairs", "chosen", f"rest{turn - 1}")
+    work.drop("links")
+    return roots

@@ -246,6 +246,11 @@ def test_fingerprints_follow_edits(spark, texts):
     assert near[0] == 1.0 and near[1] > 0.6 and near[2] < 0.3
 
 
+def test_fingerprints_do_not_depend_on_neighbours(texts):
+    whole = [t or "" for t in texts.values()]
+    assert fingerprints.fingerprints(whole) == [fingerprints.fingerprints([t])[0] for t in whole]
+
+
 def test_fingerprint_groups_equal_those_of_all_pairs(spark):
     """Texts with a common opening, some of them edited copies of each other."""
     draw = random.Random(4)
@@ -272,6 +277,29 @@ def test_fingerprint_groups_equal_those_of_all_pairs(spark):
     assert links and {d: min(group) for group in found.values() for d in group} == root
 
 
+def test_only_likely_fingerprints_are_compared(spark, monkeypatch):
+    """Unlike texts of about the same length share bands near their ends, but are not compared in full."""
+    draw = random.Random(8)
+    made = {d: "".join(draw.choices("abcdeilnorst ", k=draw.randint(660, 700))) for d in range(900)}
+    prints = fingerprints.add_fingerprint(table(spark, made)).select("fingerprint").cache()
+    compared, within = [], fingerprints.groups_within_lists
+    counted = lambda linked: lambda pairs: compared.append(pairs.count()) or linked(pairs)
+    monkeypatch.setattr(fingerprints, "groups_within_lists", lambda lists, linked, possible: within(lists, counted(linked), possible))
+    assert fingerprints.fingerprint_groups(prints).count() == 0
+    shared = prints.select(F.explode(fingerprints.bands(F.col("fingerprint")))).groupBy("col").count().where("count > 1").count()
+    assert shared > 20 and sum(compared) < 10
+
+
+def test_members_of_many_lists_meet_once(spark):
+    """Alike members that share many lists are joined with about one comparison each."""
+    draw = random.Random(3)
+    lists = spark.createDataFrame([(k, d) for k in range(40) for d in draw.sample(range(200), 40)], "list long, id long")
+    compared = []
+    found = groups.groups_within_lists(lists, lambda pairs: compared.append(pairs.count()) or pairs).collect()
+    assert len({r.node for r in found}) == 200 and len({r.root for r in found}) == 1
+    assert sum(compared) < 400
+
+
 def test_main_text_of_a_page():
     html = """<html><head><title>T</title><style>p {}</style></head><body><nav><a href="/">Home</a></nav>
     <div class="article"><h1>A &amp; B</h1><p>The first paragraph, which is long enough,
