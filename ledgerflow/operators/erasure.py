@@ -33,10 +33,21 @@ def held_keys(table: DataFrame) -> dict[str, Column]:
     return {key: F.col(key) for key in KEYS if key in table.columns}
 
 
-def without_erased(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that hold none of the erased ``keys``, unchanged and with their repeats."""
-    kept = table
-    for key, held in held_keys(table).items():
-        gone = keys.where(F.col("key") == key).select(F.col("id").alias("erased_id"))
-        kept = kept.join(gone, held == F.col("erased_id"), "left_anti")
-    return kept
+def erased_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ids of rows of ``table`` that hold one of the erased ``keys``, and how many ``rows`` hold the same ids.
+
+    Only the ids of the table are matched, not its whole rows.
+    """
+    held = held_keys(table)
+    ids, erased = table.select(*[column.alias(key) for key, column in held.items()]), F.lit(False)
+    for key in held:
+        gone = keys.where(F.col("key") == key).select(F.col("id").alias(key), F.lit(True).alias(f"{key}_erased"))
+        ids, erased = ids.join(gone, key, "left"), erased | F.col(f"{key}_erased").isNotNull()
+    return ids.where(erased).groupBy(*held).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def without_rows(table: DataFrame, erased: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ids are not among ``erased`` ones, unchanged and with their repeats."""
+    held = held_keys(table)
+    gone = erased.select(*[F.col(key).alias(f"erased_{key}") for key in held])
+    return table.join(gone, reduce(Column.__and__, [column.eqNullSafe(F.col(f"erased_{key}")) for key, column in held.items()]), "left_anti")

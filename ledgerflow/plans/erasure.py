@@ -16,8 +16,9 @@ remove those too before the request is fulfilled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerflow.operators.erasure import erased_keys, held_keys, without_erased
+from ledgerflow.operators.erasure import erased_keys, erased_rows, held_keys, without_rows
 from ledgerflow.plans.refresh import RAW_AREA
 from ledgerflow.sources.store import TableStore
 
@@ -38,11 +39,14 @@ def erase_customers(store: TableStore, customers: DataFrame) -> DataFrame:
     for name in store.tables():
         if name == PENDING or not store.has_files(name):
             continue
-        table = store.read(name)
+        table, removed = store.read(name), 0
         before = table.count()
-        kept = without_erased(table, keys).count() if held_keys(table) else before
-        if kept < before:
-            store.replace(name, without_erased(table, keys), store.partitioning(name))
-        report.append((name, before, before - kept, kept))
+        if held_keys(table):
+            erased = erased_rows(table, keys).persist()
+            removed = erased.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+            if removed:
+                store.replace(name, without_rows(table, erased), store.partitioning(name))
+            erased.unpersist()
+        report.append((name, before, removed, before - removed))
     store.replace(PENDING, keys.limit(0))
     return store.spark.createDataFrame(report, REPORT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerflow.config import RunParams
+from ledgerflow.operators.erasure import erased_rows, without_rows
 from ledgerflow.plans.erasure import PENDING, erase_customers
 from ledgerflow.plans.refresh import MART_LAYERS, NightlyRun
 from ledgerflow.operators import quality
@@ -72,3 +73,16 @@ def test_a_stopped_erasure_is_finished_by_the_next(spark, seeds):
     removed = {r.table_name: r.rows_removed for r in erase_customers(store, nobody).collect()}
     assert removed == {"raw/accounts": 0, "raw/account_extracts": 0, "raw/transactions": 1, "raw/fraud_alerts": 1}
     assert store.read(PENDING).count() == 0
+
+
+def test_whole_rows_are_matched_once_whatever_ids_they_hold(spark):
+    columns = "transaction_id string, account_id string, customer_id string, note string"
+    rows = [("X1", "B1", "K1", "a"), ("X1", "B1", "K1", "a"), ("X2", None, "K1", "b"), (None, "B2", "K2", "c"), ("X3", "B2", None, "d"), (None, None, None, "e")]
+    table = spark.createDataFrame(rows, columns)
+    keys = spark.createDataFrame([("customer_id", "K1"), ("account_id", "B1"), ("transaction_id", "X1"), ("transaction_id", "X3")], "key string, id string")
+    erased = erased_rows(table, keys).persist()
+    assert sum(r.rows for r in erased.collect()) == 4
+    kept = without_rows(table, erased)
+    assert sorted(r.note for r in kept.collect()) == ["c", "e"]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0].count("Join") == 1
+    erased.unpersist()
