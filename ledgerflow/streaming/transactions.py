@@ -110,13 +110,14 @@ class FactSink(StagedSink):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = staged_rows(batch).persist()
         try:
-            self.staged.merge(cleaned)
+            matched = self.staged.merge(cleaned, note_matched=True).matched
             # Months that an unfinished attempt at this batch has changed in the fact.
             started = self.flows.changing(batch_id)
             report = self.fact.merge(
                 self.prepare(cleaned),
                 cleaned.select("transaction_id", "created_at"),
                 lambda months: self.flows.note(batch_id, sorted({*months, *started})),
+                among=matched,
             )
             months = sorted({*report.touched, *started})
             if months:
